@@ -149,7 +149,7 @@ TEAM_FRAMES = [
     Frame("recent_car_pace_delta_l5", "avg", "car_pace_delta", -4),
     Frame("team_avg_pace_delta_l22", "avg", "car_pace_delta", -21),
     Frame("_fin22", "sum", "is_finished", -21),
-    Frame("_rows22", "count", F.lit(1), -21),
+    Frame("_rows22", "count", None, -21),
 ]
 
 

@@ -112,16 +112,20 @@ class Frame:
     """One rolling aggregate over a row frame ``[lower, upper]`` relative to the row.
 
     ``func`` is ``"avg"``, ``"sum"``, ``"count"`` or ``"last_value"``; ``upper`` must be <= 0.
+    A ``column`` of None counts rows.
     """
 
     name: str
     func: str
-    column: str | Column
+    column: str | Column | None
     lower: int
     upper: int = 0
 
     def expr(self, window) -> Column:
-        c = F.col(self.column) if isinstance(self.column, str) else self.column
+        if self.column is None:
+            c = F.lit(1)
+        else:
+            c = F.col(self.column) if isinstance(self.column, str) else self.column
         w = window.rowsBetween(self.lower, self.upper)
         if self.func == "avg":
             return F.avg(c).over(w)

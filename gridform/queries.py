@@ -11,25 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridform import functions as fn
 from gridform.functions import (
     duration_ms,
     is_dnf,
     is_finished,
     latest_time_seconds,
-    podium_label,
     race_id,
-    racecraft_score,
+    race_id_round,
+    race_id_season,
 )
-from gridform.operators import feeds, form
+from gridform.operators import dataset as ds
+from gridform.operators import feeds, form, serving
+from gridform.plans import dataset as dataset_plan
 from gridform.plans import entries as entries_plan
-from gridform.session import new_run_dir
+from gridform.plans import upcoming as upcoming_plan
+from gridform.session import new_run_dir, reliable_checkpoint
 from gridform.sources.tables import Tables, season_scan as calendar_seasons
 
 ENTRY_KEY = ["event_id", "driver_number"]
 
 
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return entries_plan.entries_from_tables(spark, tables_dir)
+    """Entries assembled once and checkpointed, as every job reads them in several branches."""
+    return reliable_checkpoint(entries_plan.entries_from_tables(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ feeds
@@ -234,14 +239,14 @@ def entries_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ features
 
 
-def racecraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+def racecraft_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places gained in each race."""
-    return _entries(spark, tables_dir).select(*ENTRY_KEY, racecraft_score().alias("racecraft_score"))
+    return _entries(spark, tables_dir).select(*ENTRY_KEY, fn.racecraft_score().alias("racecraft_score"))
 
 
-def podium_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def podium_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Podium label of each entry."""
-    return _entries(spark, tables_dir).select(*ENTRY_KEY, podium_label().alias("is_podium"))
+    return _entries(spark, tables_dir).select(*ENTRY_KEY, fn.podium_label().alias("is_podium"))
 
 
 def driver_form(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,3 +341,209 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "overall_reliability_rate_l22",
         "recent_car_pace_delta_l5",
     )
+
+
+# ------------------------------------------------------------------ dataset
+
+
+def _split(spark: SparkSession, tables_dir: str, by_race: bool = False) -> DataFrame:
+    return dataset_plan.split_entries(_entries(spark, tables_dir), by_race=by_race)
+
+
+def chronological_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every entry numbered from 0 in time order."""
+    return ds.chronological_order(_entries(spark, tables_dir)).select(*ENTRY_KEY, "row_idx")
+
+
+def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, validation and test by fixed row offsets in time order."""
+    return _split(spark, tables_dir).select(*ENTRY_KEY, "row_idx", "split")
+
+
+def race_boundary_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, validation and test cut at race boundaries."""
+    return _split(spark, tables_dir, by_race=True).select(*ENTRY_KEY, "split")
+
+
+def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per split."""
+    return ds.split_sizes(_split(spark, tables_dir))
+
+
+def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negatives to positives over train plus validation."""
+    return ds.class_balance(_split(spark, tables_dir))
+
+
+def union_train_val(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and validation rows of the prepared table."""
+    return ds.union_train_val(_split(spark, tables_dir)).select(*ENTRY_KEY, "row_idx", "split", "is_podium")
+
+
+def time_series_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five expanding time-ordered folds over train plus validation."""
+    tv = ds.union_train_val(_split(spark, tables_dir)).select(*ENTRY_KEY, "row_idx")
+    return ds.time_series_folds(tv, n_folds=5).select("fold", "role", *ENTRY_KEY, "p")
+
+
+def one_hot_circuit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entry's circuit slot in the training vocabulary, and the vocabulary size."""
+    split = _split(spark, tables_dir)
+    vocab = ds.circuit_vocabulary(split)
+    n = vocab.count()
+    return ds.encode_circuit(split, vocab).select(
+        *ENTRY_KEY, "circuit_name", "circuit_slot", F.lit(n).cast("int").alias("n_circuits")
+    )
+
+
+def feature_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine model inputs, circuit and label of every entry."""
+    return ds.feature_projection(form.build_features(_entries(spark, tables_dir)))
+
+
+def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled, split and encoded training table, stored partitioned by split."""
+    prepared = dataset_plan.prepare_dataset(_entries(spark, tables_dir))
+    path = new_run_dir(spark, "prepared")
+    dataset_plan.store_prepared(prepared, path)
+    return spark.read.parquet(path).select(*dataset_plan.PREPARED_COLUMNS)
+
+
+def align_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows matched to the model's feature list, circuits as one indicator array."""
+    prepared = dataset_plan.prepare_dataset(_entries(spark, tables_dir))
+    names = ds.circuit_indicator_names(prepared.circuits)
+    test = ds.with_circuit_indicators(prepared.table.where(F.col("split") == "test"), prepared.circuits)
+    aligned = ds.align_columns(test, [*ds.MODEL_INPUTS, *names], keep=ENTRY_KEY)
+    vector = F.array(*[F.col(f"`{n}`") for n in names]) if names else F.array().cast("array<double>")
+    return aligned.select(*ENTRY_KEY, *ds.MODEL_INPUTS, vector.alias("circuit_vector"))
+
+
+# ------------------------------------------------------------------ upcoming races
+
+
+def _vocabulary(entries: DataFrame) -> DataFrame:
+    return ds.circuit_vocabulary(dataset_plan.split_entries(entries))
+
+
+def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated upcoming grid with trimmed headers; input lacking a column is rejected."""
+    grid = feeds.conform_columns(Tables(spark, tables_dir).upcoming_grid, serving.UPCOMING_COLUMNS)
+    return grid.select("event_id", *serving.UPCOMING_COLUMNS)
+
+
+def upcoming_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualifying sessions as the scoring input table, stored sorted by grid slot."""
+    t = Tables(spark, tables_dir)
+    table = upcoming_plan.upcoming_qualifying(t.quali_results, t.race_calendar)
+    path = new_run_dir(spark, "upcoming-qualifying")
+    upcoming_plan.write_upcoming_qualifying(table, path)
+    return spark.read.parquet(path)
+
+
+def grid_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First ten cars of each upcoming race in grid order."""
+    return serving.grid_order(Tables(spark, tables_dir).upcoming_grid)
+
+
+def upcoming_gap_to_pole(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap of each upcoming grid row to its race's fastest qualifying time."""
+    return serving.upcoming_gap_to_pole(Tables(spark, tables_dir).upcoming_grid).select(
+        "event_id", "driver_id", "grid_position", "qualifying_time", "qualifying_gap_to_pole"
+    )
+
+
+def distinct_entrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per car of each upcoming race."""
+    return serving.distinct_entrants(Tables(spark, tables_dir).upcoming_grid)
+
+
+def parse_race_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season and round of each distinct upcoming race id; a malformed id fails the job."""
+    ids = Tables(spark, tables_dir).upcoming_grid.select("race_id").distinct()
+    return ids.select("race_id", race_id_season().alias("season"), race_id_round().alias("round_no"))
+
+
+def _targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return serving.with_targets(serving.distinct_entrants(t.upcoming_grid), t.race_calendar)
+
+
+def history_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upcoming entrant paired with its earlier races."""
+    return serving.history_asof(_targets(spark, tables_dir), _entries(spark, tables_dir))
+
+
+def last_n_per_driver(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The latest n earlier races of each upcoming entrant."""
+    hist = serving.last_n_history(_targets(spark, tables_dir), _entries(spark, tables_dir).select(
+        "event_id", "series_id", "driver_number", "season", "round_no"
+    ), n=n)
+    return hist.select("event_id", "driver_id", "rn", "history_event_id")
+
+
+def _asof(spark: SparkSession, tables_dir: str, dnf_rule: str = "status_dnf") -> DataFrame:
+    feats = form.build_features(_entries(spark, tables_dir))
+    return serving.asof_history_features(_targets(spark, tables_dir), feats, dnf_rule=dnf_rule)
+
+
+def asof_avg_finish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upcoming entrant's mean finish over its last five earlier races."""
+    return _asof(spark, tables_dir).select("event_id", "driver_id", "avg_finish_l5")
+
+
+def asof_dnf_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Races with status exactly 'DNF' among each entrant's last five earlier races."""
+    return _asof(spark, tables_dir).select("event_id", "driver_id", "recent_dnf_count_l5")
+
+
+def asof_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored form features re-averaged over each entrant's latest earlier races."""
+    return _asof(spark, tables_dir).select(
+        "event_id",
+        "driver_id",
+        "avg_racecraft_l22",
+        "track_specialization_l22",
+        "team_avg_pace_delta_l22",
+        "overall_reliability_rate_l22",
+        "recent_car_pace_delta_l5",
+    )
+
+
+def one_hot_upcoming(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upcoming race's circuit in the training vocabulary."""
+    vocab = _vocabulary(_entries(spark, tables_dir))
+    return serving.place_circuits(Tables(spark, tables_dir).upcoming_grid, vocab)
+
+
+def entrant_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One feature row per upcoming entrant, before imputation."""
+    t = Tables(spark, tables_dir)
+    entries = _entries(spark, tables_dir)
+    return upcoming_plan.entrant_features(
+        t.upcoming_grid, t.race_calendar, form.build_features(entries), _vocabulary(entries)
+    )
+
+
+def median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entrant features with nulls filled by the race's medians."""
+    rows = entrant_features(spark, tables_dir)
+    return serving.median_impute(rows, ds.MODEL_INPUTS, by="event_id").select(*upcoming_plan.ENTRANT_COLUMNS)
+
+
+def prediction_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model input of every upcoming entrant, stored as a table."""
+    t = Tables(spark, tables_dir)
+    entries = _entries(spark, tables_dir)
+    rows = upcoming_plan.prediction_input(
+        t.upcoming_grid, t.race_calendar, form.build_features(entries), _vocabulary(entries)
+    )
+    path = new_run_dir(spark, "prediction-input")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*upcoming_plan.ENTRANT_COLUMNS)
+
+
+def driver_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver code of each upcoming entrant, 'Driver_<number>' when unknown."""
+    t = Tables(spark, tables_dir)
+    return serving.driver_names(serving.distinct_entrants(t.upcoming_grid), t.race_calendar, t.car_roster)

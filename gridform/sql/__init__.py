@@ -40,7 +40,7 @@ def _blocks() -> dict[str, str]:
 def load(name: str) -> str:
     """The full statement of ``<name>.sql`` with its shared blocks spliced in."""
     body = _text(f"{name}.sql")
-    for block in ("entries", "features", "scored"):
+    for block in ("entries", "features", "split", "vocab", "upcoming", "scored"):
         marker = f"-- @{block}"
         if marker in body:
             body = body.replace(marker, _text(f"_{block}.sql"))
