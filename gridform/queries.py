@@ -22,8 +22,9 @@ from gridform.functions import (
     race_id_season,
 )
 from gridform.operators import dataset as ds
-from gridform.operators import feeds, form, serving
+from gridform.operators import feeds, form, metrics, serving
 from gridform.plans import dataset as dataset_plan
+from gridform.plans import model as model_plan
 from gridform.plans import entries as entries_plan
 from gridform.plans import upcoming as upcoming_plan
 from gridform.session import new_run_dir, reliable_checkpoint
@@ -547,3 +548,98 @@ def driver_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver code of each upcoming entrant, 'Driver_<number>' when unknown."""
     t = Tables(spark, tables_dir)
     return serving.driver_names(serving.distinct_entrants(t.upcoming_grid), t.race_calendar, t.car_roster)
+
+
+# ------------------------------------------------------------------ model
+
+# Fitted podium models of this process, keyed by session, tables folder and
+# feature set, so that the jobs below share one fit of the same model.
+_FITTED: dict[tuple, dict] = {}
+
+
+def _fitted(spark: SparkSession, tables_dir: str, leak_free: bool) -> dict:
+    key = (spark.sparkContext.applicationId, tables_dir, leak_free)
+    if key not in _FITTED:
+        entries = _entries(spark, tables_dir)
+        prepared = dataset_plan.prepare_dataset(entries, leak_free=leak_free)
+        table = reliable_checkpoint(prepared.table)
+        model = model_plan.fit_podium_model(ds.union_train_val(table), prepared.circuits)
+        path = new_run_dir(spark, "podium-model")
+        model_plan.save_model(model, path)
+        _FITTED[key] = {
+            "entries": entries,
+            "table": table,
+            "vocabulary": prepared.vocabulary,
+            "model": model,
+            "path": path,
+        }
+    return _FITTED[key]
+
+
+def _test_rows(fit: dict) -> DataFrame:
+    return fit["table"].where(F.col("split") == "test")
+
+
+def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final podium classifier fitted on train plus validation; test-row probabilities."""
+    fit = _fitted(spark, tables_dir, leak_free=False)
+    return model_plan.score(fit["model"], _test_rows(fit)).select(*ENTRY_KEY, "podium_probability")
+
+
+def score_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probabilities of the stored classifier for the test rows."""
+    fit = _fitted(spark, tables_dir, leak_free=False)
+    model = model_plan.load_model(fit["path"])
+    return model_plan.score(model, _test_rows(fit)).select(*ENTRY_KEY, "podium_probability")
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the fitted model before and after a save and reload."""
+    fit = _fitted(spark, tables_dir, leak_free=False)
+    rows = _test_rows(fit)
+    before = model_plan.score(fit["model"], rows, out="p_before").select(*ENTRY_KEY, "p_before")
+    path = new_run_dir(spark, "podium-model-copy")
+    model_plan.save_model(fit["model"], path)
+    after = model_plan.score(model_plan.load_model(path), rows, out="p_after").select(*ENTRY_KEY, "p_after")
+    return before.join(after, ENTRY_KEY)
+
+
+def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on leak-free features, store the model, write test predictions and their metrics."""
+    fit = _fitted(spark, tables_dir, leak_free=True)
+    model = model_plan.load_model(fit["path"])
+    scored = model_plan.score(model, _test_rows(fit), out="predicted_podium_prob")
+    meta = fit["entries"].select(*ENTRY_KEY, "driver", "constructor", "race_id", "finish_position")
+    table = metrics.attach_predictions(meta, scored.select(*ENTRY_KEY, "predicted_podium_prob"))
+    out = new_run_dir(spark, "test-predictions")
+    table.write.mode("overwrite").parquet(f"{out}/predictions")
+    written = spark.read.parquet(f"{out}/predictions")
+    metrics.evaluation_summary(written, p="predicted_podium_prob").write_all(out)
+    return written.select(
+        *ENTRY_KEY, "driver", "constructor", "race_id", "finish_position", "predicted_podium_prob", "actual_is_podium"
+    )
+
+
+def predict_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every upcoming entrant with the stored model and select likely podium finishers."""
+    fit = _fitted(spark, tables_dir, leak_free=True)
+    t = Tables(spark, tables_dir)
+    model = model_plan.load_model(fit["path"])
+    entries = fit["entries"]
+    history = entries.join(form.leak_free_features(entries).drop("grid_position", "qualifying_gap_to_pole"), ENTRY_KEY)
+    inputs = upcoming_plan.prediction_input(
+        t.upcoming_grid, t.race_calendar, history, fit["vocabulary"], dnf_rule="not_finished"
+    )
+    scored = model_plan.score(model, inputs)
+    chosen = serving.select_winners(scored)
+    names = serving.driver_names(
+        serving.distinct_entrants(t.upcoming_grid), t.race_calendar, t.car_roster
+    )
+    out = new_run_dir(spark, "predictions")
+    table = chosen.join(names, serving.ENTRANT_KEY, "left")
+    table.write.mode("overwrite").parquet(f"{out}/all_entrants")
+    written = spark.read.parquet(f"{out}/all_entrants")
+    serving.prediction_report(written, written.select(*serving.ENTRANT_KEY, "code")).write.mode("overwrite").parquet(
+        f"{out}/report"
+    )
+    return written.select("event_id", "driver_id", "code", "grid_position", "podium_probability", "selected")

@@ -37,16 +37,23 @@ def _blocks() -> dict[str, str]:
     }
 
 
-def load(name: str) -> str:
-    """The full statement of ``<name>.sql`` with its shared blocks spliced in."""
-    body = _text(f"{name}.sql")
-    for block in ("entries", "features", "split", "vocab", "upcoming", "scored"):
+BLOCKS = ("entries", "features", "split", "vocab", "upcoming")
+
+
+def compose(body: str) -> str:
+    """Splice the shared blocks marked ``-- @<block>`` into a statement."""
+    for block in BLOCKS:
         marker = f"-- @{block}"
         if marker in body:
             body = body.replace(marker, _text(f"_{block}.sql"))
     return body.format(**_blocks())
 
 
+def load(name: str) -> str:
+    """The full statement of ``<name>.sql`` with its shared blocks spliced in."""
+    return compose(_text(f"{name}.sql"))
+
+
 def names() -> list[str]:
     """Names of all statements (files without a leading underscore)."""
     return sorted(
