@@ -639,7 +639,7 @@ def predict_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = chosen.join(names, serving.ENTRANT_KEY, "left")
     table.write.mode("overwrite").parquet(f"{out}/all_entrants")
     written = spark.read.parquet(f"{out}/all_entrants")
-    serving.prediction_report(written, written.select(*serving.ENTRANT_KEY, "code")).write.mode("overwrite").parquet(
+    serving.prediction_report(written.drop("code"), written.select(*serving.ENTRANT_KEY, "code")).write.mode("overwrite").parquet(
         f"{out}/report"
     )
     return written.select("event_id", "driver_id", "code", "grid_position", "podium_probability", "selected")
