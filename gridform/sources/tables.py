@@ -148,11 +148,16 @@ class Tables:
         raise AttributeError(name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headered CSV with a declared schema; empty unquoted cells are nulls."""
+# Marker written for a null cell, so that empty text and null stay distinct.
+CSV_NULL = "\\N"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = CSV_NULL) -> DataFrame:
+    """Read headered CSV with a declared schema; ``null_value`` cells are nulls."""
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", null_value)
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
@@ -160,19 +165,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, null_value: str = CSV_NULL) -> None:
     """Overwrite ``path`` with headered CSV and no row index.
 
-    Text is always quoted, so that empty text and null stay distinct,
-    and leading or trailing spaces survive the round trip.
+    Text is always quoted so that leading or trailing spaces, commas, quotes
+    and line breaks survive the round trip; nulls are written as
+    ``null_value`` and empty text as a quoted empty string.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
-        .option("nullValue", None)
-        .option("emptyValue", '""')
+        .option("nullValue", null_value)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
