@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridform.functions import DNF_RULES, is_dnf, is_finished, no_negative_zero, racecraft_score
-from gridform.operators.ordering import ORD, Frame, rolling, rolling_simple, running_totals
+from gridform.operators.ordering import ORD, Frame, rolling, running_totals
 
 DRIVER_KEY = ["series_id", "driver_number"]
 RACE_ORDER = ["season", "round_no", "event_id"]
@@ -47,11 +47,9 @@ ROLLING_CONF = "spark.gridform.rolling.strategy"
 
 
 def _roll(df: DataFrame, keys, order, frames, keep_ordinal: bool = False) -> DataFrame:
-    """Rolling frames with the configured strategy: ``blocked`` (default) or ``window``."""
-    strategy = df.sparkSession.conf.get(ROLLING_CONF, "blocked")
-    if strategy == "window" and not keep_ordinal:
-        return rolling_simple(df, keys, order, frames)
-    return rolling(df, keys, order, frames, keep_ordinal=keep_ordinal)
+    """Rolling frames with the configured strategy: ``auto`` (default), ``blocked`` or ``window``."""
+    strategy = df.sparkSession.conf.get(ROLLING_CONF, "auto")
+    return rolling(df, keys, order, frames, keep_ordinal=keep_ordinal, strategy=strategy)
 
 
 def _ratio(num: Column, den: Column) -> Column:

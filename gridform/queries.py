@@ -580,6 +580,30 @@ def _test_rows(fit: dict) -> DataFrame:
     return fit["table"].where(F.col("split") == "test")
 
 
+def tune_hyperparameters(
+    spark: SparkSession, tables_dir: str, n_iter: int = 50, n_folds: int = 5, seed: int = 42
+) -> DataFrame:
+    """Random search over boosted-tree settings with time-ordered folds; the best is refit.
+
+    Stores the search table, the refit model and its test ROC AUC in a run
+    folder and returns the stored search table, one row per setting.
+    """
+    entries = _entries(spark, tables_dir)
+    prepared = dataset_plan.prepare_dataset(entries)
+    table = reliable_checkpoint(prepared.table)
+    result = model_plan.tune_and_refit(spark, table, prepared.circuits, n_iter=n_iter, n_folds=n_folds, seed=seed)
+    out = new_run_dir(spark, "tuning")
+    result.search.write.mode("overwrite").parquet(f"{out}/search")
+    model_plan.save_model(result.model, f"{out}/model")
+    spark.createDataFrame([(result.test_auc,)], "refit_test_auc DOUBLE").write.mode("overwrite").parquet(
+        f"{out}/refit"
+    )
+    return spark.read.parquet(f"{out}/search").select(
+        "setting_id", "n_trees", "max_depth", "learning_rate", "row_share", "feature_share", "min_gain",
+        "mean_auc", "n_folds", "rank",
+    )
+
+
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final podium classifier fitted on train plus validation; test-row probabilities."""
     fit = _fitted(spark, tables_dir, leak_free=False)
