@@ -1 +1,5 @@
 """Incremental refresh of the stored entries as late feed rows land."""
+
+from gridform.streaming.refresh import refresh_entries, rebuild_entries_for_seasons, touched_seasons
+
+__all__ = ["refresh_entries", "rebuild_entries_for_seasons", "touched_seasons"]
