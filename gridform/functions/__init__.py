@@ -5,6 +5,7 @@ from gridform.functions.columns import (
     best_time,
     car_number,
     duration_ms,
+    duration_seconds,
     is_dnf,
     is_finished,
     is_status_dnf,
@@ -23,6 +24,7 @@ __all__ = [
     "best_time",
     "car_number",
     "duration_ms",
+    "duration_seconds",
     "is_dnf",
     "is_finished",
     "is_status_dnf",

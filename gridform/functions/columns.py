@@ -48,9 +48,14 @@ def best_time(*times) -> Column:
     return F.least(*[_col(t) for t in times])
 
 
+def duration_seconds(ms) -> Column:
+    """A duration in milliseconds, or a difference of two, as float seconds."""
+    return _col(ms) / F.lit(1000.0)
+
+
 def latest_time_seconds(q1, q2, q3) -> Column:
     """Time of the last qualifying part set (q3, else q2, else q1), in seconds."""
-    return F.coalesce(_col(q3), _col(q2), _col(q1)) / F.lit(1000.0)
+    return duration_seconds(F.coalesce(_col(q3), _col(q2), _col(q1)))
 
 
 def race_id(season="season", round_no="round_no") -> Column:

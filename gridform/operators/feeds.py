@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridform.functions import best_time, car_number, duration_ms, race_id
+from gridform.functions import best_time, car_number, duration_ms, duration_seconds, race_id
 from gridform.operators.ordering import ordinals
 
 CAR_KEY = ["event_id", "driver_number"]
@@ -124,7 +124,7 @@ def lap_stats(laps: DataFrame) -> DataFrame:
     both = F.col("pit_in_time_ms").isNotNull() & F.col("pit_out_time_ms").isNotNull()
     return laps.groupBy("event_id", car_number("driver_number").alias("driver_number")).agg(
         F.min("lap_time_ms").alias("fastest_lap_ms"),
-        (F.min(F.when(both, F.col("pit_out_time_ms") - F.col("pit_in_time_ms"))) / F.lit(1000.0)).alias(
+        duration_seconds(F.min(F.when(both, F.col("pit_out_time_ms") - F.col("pit_in_time_ms")))).alias(
             "pit_stop_duration"
         ),
         F.max(both.cast("int")).alias("_has_pit"),

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridform.functions import DNF_RULES, is_dnf, is_finished, no_negative_zero, racecraft_score
+from gridform.functions import DNF_RULES, duration_seconds, is_dnf, is_finished, no_negative_zero, racecraft_score
 from gridform.operators.ordering import ORD, Frame, rolling, running_totals
 
 DRIVER_KEY = ["series_id", "driver_number"]
@@ -67,7 +67,7 @@ def with_gap_to_pole(entries: DataFrame) -> DataFrame:
         entries.join(pole, "event_id", "left")
         .withColumn(
             "qualifying_gap_to_pole",
-            no_negative_zero((F.col("qualifying_ms") - F.col("_pole_ms")) / F.lit(1000.0)),
+            no_negative_zero(duration_seconds(F.col("qualifying_ms") - F.col("_pole_ms"))),
         )
         .drop("_pole_ms")
     )

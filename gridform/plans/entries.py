@@ -20,7 +20,7 @@ from gridform.operators.feeds import (
     normalize_qualifying,
     normalize_results,
 )
-from gridform.sources.tables import ENTRIES, Tables, read_csv, write_csv
+from gridform.sources.tables import ENTRIES, Tables, csv_scan, csv_sink
 
 ENTRY_KEY = ["event_id", "driver_number"]
 
@@ -136,5 +136,5 @@ CSV_COLUMNS = [
 def entries_csv_roundtrip(entries: DataFrame, path: str) -> DataFrame:
     """Write entries as headered CSV (replacing the folder) and read them back typed."""
     spark = entries.sparkSession
-    write_csv(entries, path)
-    return read_csv(spark, path, ENTRIES)
+    csv_sink(entries, path)
+    return csv_scan(spark, path, ENTRIES)

@@ -152,7 +152,7 @@ class Tables:
 CSV_NULL = "\\N"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = CSV_NULL) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, null_value: str = CSV_NULL) -> DataFrame:
     """Read headered CSV with a declared schema; ``null_value`` cells are nulls."""
     return (
         spark.read.schema(schema)
@@ -165,7 +165,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: s
     )
 
 
-def write_csv(df: DataFrame, path: str, null_value: str = CSV_NULL) -> None:
+def csv_sink(df: DataFrame, path: str, null_value: str = CSV_NULL) -> None:
     """Overwrite ``path`` with headered CSV and no row index.
 
     Text is always quoted so that leading or trailing spaces, commas, quotes

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from gridform.plans import entries as entries_plan
-from gridform.sources.tables import ENTRIES, read_csv, write_csv
+from gridform.sources.tables import ENTRIES, csv_scan, csv_sink
 
 
 def fresh(name: str) -> str:
@@ -25,9 +25,9 @@ def test_csv_round_trip_keeps_text_and_nulls(spark):
     ]
     df = spark.createDataFrame(rows, ENTRIES)
     path = fresh("entries-csv")
-    write_csv(df, path)
-    write_csv(df, path)  # a second run replaces the folder
-    back = read_csv(spark, path, ENTRIES)
+    csv_sink(df, path)
+    csv_sink(df, path)  # a second run replaces the folder
+    back = csv_scan(spark, path, ENTRIES)
     assert sorted(back.collect()) == sorted(df.collect())
     header = [f for f in os.listdir(path) if f.endswith(".csv")]
     first = open(os.path.join(path, header[0]), encoding="utf-8").readline().strip()
