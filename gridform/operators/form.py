@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridform.functions import DNF_RULES, duration_seconds, is_dnf, is_finished, no_negative_zero, racecraft_score
-from gridform.operators.ordering import ORD, Frame, rolling, running_totals
+from gridform.operators.ordering import DEFAULT_BLOCK_ROWS, ORD, Frame, largest_key_rows, rolling, running_totals
 
 DRIVER_KEY = ["series_id", "driver_number"]
 RACE_ORDER = ["season", "round_no", "event_id"]
@@ -46,9 +46,16 @@ FEATURES = [
 ROLLING_CONF = "spark.gridform.rolling.strategy"
 
 
-def _roll(df: DataFrame, keys, order, frames, keep_ordinal: bool = False) -> DataFrame:
-    """Rolling frames with the configured strategy: ``auto`` (default), ``blocked`` or ``window``."""
+def _roll(df: DataFrame, keys, order, frames, keep_ordinal: bool = False, measure: DataFrame | None = None) -> DataFrame:
+    """Rolling frames with the configured strategy: ``auto`` (default), ``blocked`` or ``window``.
+
+    ``measure`` is a DataFrame with the same rows per key as ``df`` (for
+    example the stored entries that ``df`` only adds columns to); the size
+    check of ``auto`` then reads it instead of computing ``df``.
+    """
     strategy = df.sparkSession.conf.get(ROLLING_CONF, "auto")
+    if strategy == "auto" and measure is not None:
+        strategy = "blocked" if largest_key_rows(measure, keys) > DEFAULT_BLOCK_ROWS else "window"
     return rolling(df, keys, order, frames, keep_ordinal=keep_ordinal, strategy=strategy)
 
 
@@ -76,7 +83,7 @@ def with_gap_to_pole(entries: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- driver form
 
 
-def with_driver_form(entries: DataFrame) -> DataFrame:
+def with_driver_form(entries: DataFrame, measure: DataFrame | None = None) -> DataFrame:
     """racecraft_score, is_dnf and the driver's rolling 5/5/22-race form, current race included."""
     e = entries.withColumn("racecraft_score", racecraft_score()).withColumn("is_dnf", is_dnf())
     frames = [
@@ -86,7 +93,7 @@ def with_driver_form(entries: DataFrame) -> DataFrame:
         Frame("_rc_sum22", "sum", "racecraft_score", -21),
         Frame("_rc_n22", "count", "racecraft_score", -21),
     ]
-    out = _roll(e, DRIVER_KEY, RACE_ORDER, frames)
+    out = _roll(e, DRIVER_KEY, RACE_ORDER, frames, measure=measure)
     return out.select(
         *[c for c in out.columns if not c.startswith("_") and c != "recent_dnf_count_l5"],
         _ratio(F.col("_fin_sum5"), F.col("_fin_n5")).alias("avg_finish_l5"),
@@ -95,7 +102,7 @@ def with_driver_form(entries: DataFrame) -> DataFrame:
     )
 
 
-def with_track_specialization(entries: DataFrame) -> DataFrame:
+def with_track_specialization(entries: DataFrame, measure: DataFrame | None = None) -> DataFrame:
     """track_specialization_l22 per driver and circuit.
 
     d = finish minus the mean finish of all the driver's rows at that circuit
@@ -111,7 +118,7 @@ def with_track_specialization(entries: DataFrame) -> DataFrame:
         Frame("_s22", "sum", "finish_position", -21),
         Frame("_k22", "count", "finish_position", -21),
     ]
-    out = _roll(e, CIRCUIT_KEY, RACE_ORDER, frames)
+    out = _roll(e, CIRCUIT_KEY, RACE_ORDER, frames, measure=measure)
     num = F.col("_n") * F.col("_s22") - F.col("_k22") * F.col("_S")
     den = F.col("_n") * F.col("_k22")
     return out.withColumn("track_specialization_l22", _ratio(num, den)).drop("_S", "_n", "_s22", "_k22")
@@ -151,10 +158,10 @@ TEAM_FRAMES = [
 ]
 
 
-def with_team_form(entries: DataFrame, keep_ordinal: bool = False) -> DataFrame:
+def with_team_form(entries: DataFrame, keep_ordinal: bool = False, measure: DataFrame | None = None) -> DataFrame:
     """Team pace and reliability over the team's last 5 and 22 car rows, current row included."""
     e = with_team_race_pace(entries).withColumn("is_finished", is_finished())
-    out = _roll(e, TEAM_KEY, TEAM_ORDER, TEAM_FRAMES, keep_ordinal=keep_ordinal)
+    out = _roll(e, TEAM_KEY, TEAM_ORDER, TEAM_FRAMES, keep_ordinal=keep_ordinal, measure=measure)
     return (
         out.withColumn("recent_car_pace_delta_l5", no_negative_zero(F.col("recent_car_pace_delta_l5")))
         .withColumn("team_avg_pace_delta_l22", no_negative_zero(F.col("team_avg_pace_delta_l22")))
@@ -166,22 +173,36 @@ def with_team_form(entries: DataFrame, keep_ordinal: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- all features
 
 
+FEATURE_COLUMNS = [
+    "qualifying_gap_to_pole",
+    "racecraft_score",
+    "is_dnf",
+    "avg_finish_l5",
+    "recent_dnf_count_l5",
+    "avg_racecraft_l22",
+    "track_specialization_l22",
+    "team_avg_lap",
+    "car_pace_delta",
+    "recent_car_pace_delta_l5",
+    "team_avg_pace_delta_l22",
+    "overall_reliability_rate_l22",
+]
+
+
 def build_features(entries: DataFrame) -> DataFrame:
-    """Every entry with its eight form features (windows include the current race)."""
-    driver = with_driver_form(entries).select(
-        *ENTRY_KEY, "racecraft_score", "is_dnf", "avg_finish_l5", "recent_dnf_count_l5", "avg_racecraft_l22"
-    )
-    track = with_track_specialization(entries).select(*ENTRY_KEY, "track_specialization_l22")
-    team = with_team_form(entries).select(
-        *ENTRY_KEY,
-        "team_avg_lap",
-        "car_pace_delta",
-        "recent_car_pace_delta_l5",
-        "team_avg_pace_delta_l22",
-        "overall_reliability_rate_l22",
-    )
-    base = with_gap_to_pole(entries)
-    return base.join(driver, ENTRY_KEY).join(track, ENTRY_KEY).join(team, ENTRY_KEY)
+    """Every entry with its eight form features (windows include the current race).
+
+    The families are chained on one DataFrame instead of being computed apart
+    and joined back, so the plan shuffles once per window partitioning (race,
+    driver, driver and circuit, team) and never on the entry key. Key sizes
+    are measured on ``entries`` itself, which the chain only adds columns to.
+    """
+    chained = with_gap_to_pole(entries)
+    chained = with_driver_form(chained, measure=entries)
+    chained = with_track_specialization(chained, measure=entries)
+    chained = with_team_form(chained, measure=entries)
+    rest = [c for c in entries.columns if c not in ENTRY_KEY]
+    return chained.select(*ENTRY_KEY, *rest, *FEATURE_COLUMNS)
 
 
 # ---------------------------------------------------------------- leak-free features
