@@ -53,10 +53,16 @@ def _roll(df: DataFrame, keys, order, frames, keep_ordinal: bool = False, measur
     example the stored entries that ``df`` only adds columns to); the size
     check of ``auto`` then reads it instead of computing ``df``.
     """
+    strategy = _strategy(df, keys, measure)
+    return rolling(df, keys, order, frames, keep_ordinal=keep_ordinal, strategy=strategy)
+
+
+def _strategy(df: DataFrame, keys, measure: DataFrame | None = None) -> str:
+    """The configured ordering strategy; ``auto`` is resolved on ``measure`` when given."""
     strategy = df.sparkSession.conf.get(ROLLING_CONF, "auto")
     if strategy == "auto" and measure is not None:
         strategy = "blocked" if largest_key_rows(measure, keys) > DEFAULT_BLOCK_ROWS else "window"
-    return rolling(df, keys, order, frames, keep_ordinal=keep_ordinal, strategy=strategy)
+    return strategy
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -221,7 +227,13 @@ def leak_free_features(entries: DataFrame) -> DataFrame:
       visits to the circuit minus the mean over all previous races.
     * qualifying_gap_to_pole and grid_position are known before the race.
     """
-    e = entries.withColumn("racecraft_score", racecraft_score()).withColumn("is_dnf", is_dnf())
+    # The driver, all-races and circuit frames are chained on one DataFrame,
+    # so the plan shuffles once per window partitioning and never on the entry key.
+    e = (
+        with_gap_to_pole(entries)
+        .withColumn("racecraft_score", racecraft_score())
+        .withColumn("is_dnf", is_dnf())
+    )
     driver_frames = [
         Frame("_fin_sum5", "sum", "finish_position", -5, -1),
         Frame("_fin_n5", "count", "finish_position", -5, -1),
@@ -229,31 +241,39 @@ def leak_free_features(entries: DataFrame) -> DataFrame:
         Frame("_rc_sum22", "sum", "racecraft_score", -22, -1),
         Frame("_rc_n22", "count", "racecraft_score", -22, -1),
     ]
-    driver = _roll(e, DRIVER_KEY, RACE_ORDER, driver_frames).select(
-        *ENTRY_KEY,
-        _ratio(F.col("_fin_sum5"), F.col("_fin_n5")).alias("avg_finish_l5"),
-        F.coalesce(F.col("_dnf5"), F.lit(0)).cast("int").alias("recent_dnf_count_l5"),
-        _ratio(F.col("_rc_sum22"), F.col("_rc_n22")).alias("avg_racecraft_l22"),
-    )
+    e = _roll(e, DRIVER_KEY, RACE_ORDER, driver_frames, measure=entries)
 
     # Mean finish over all previous races of the driver: running totals.
-    prev_all = running_totals(
-        entries.select(*ENTRY_KEY, "series_id", "season", "round_no", "finish_position"),
+    e = running_totals(
+        e,
         RACE_ORDER,
         {
             "_all_sum": F.coalesce(F.col("finish_position"), F.lit(0)),
             "_all_n": F.col("finish_position").isNotNull().cast("int"),
         },
         keys=DRIVER_KEY,
-    ).select(*ENTRY_KEY, "_all_sum", "_all_n")
-    circuit = _roll(
-        entries.select(*ENTRY_KEY, *CIRCUIT_KEY[:1], "circuit_name", "season", "round_no", "finish_position"),
+        strategy=_strategy(e, DRIVER_KEY, measure=entries),
+    )
+    e = _roll(
+        e,
         CIRCUIT_KEY,
         RACE_ORDER,
         [Frame("_c_sum", "sum", "finish_position", -22, -1), Frame("_c_n", "count", "finish_position", -22, -1)],
-    ).select(*ENTRY_KEY, "_c_sum", "_c_n")
-    track = circuit.join(prev_all, ENTRY_KEY).select(
+        measure=entries,
+    )
+
+    team_vals = ["recent_car_pace_delta_l5", "team_avg_pace_delta_l22", "overall_reliability_rate_l22"]
+    team = with_team_form(entries, keep_ordinal=True, measure=entries).select(*ENTRY_KEY, *TEAM_KEY, ORD, *team_vals)
+    first_in_race = team.groupBy("event_id", *TEAM_KEY).agg(F.min(ORD).alias("_first"))
+    lookup = team.select(*TEAM_KEY, F.col(ORD).alias("_prev_ord"), *[F.col(v).alias(f"_p_{v}") for v in team_vals])
+    prev = first_in_race.withColumn("_prev_ord", F.col("_first") - 1).join(lookup, [*TEAM_KEY, "_prev_ord"], "left")
+    e = e.join(prev.drop("_first", "_prev_ord"), ["event_id", *TEAM_KEY], "left")
+
+    return e.select(
         *ENTRY_KEY,
+        _ratio(F.col("_fin_sum5"), F.col("_fin_n5")).alias("avg_finish_l5"),
+        F.coalesce(F.col("_dnf5"), F.lit(0)).cast("int").alias("recent_dnf_count_l5"),
+        _ratio(F.col("_rc_sum22"), F.col("_rc_n22")).alias("avg_racecraft_l22"),
         F.when(
             (F.col("_c_n") > 0) & (F.col("_all_n") > 0),
             _ratio(
@@ -261,34 +281,9 @@ def leak_free_features(entries: DataFrame) -> DataFrame:
                 F.col("_c_n") * F.col("_all_n"),
             ),
         ).alias("track_specialization_l22"),
-    )
-
-    team_vals = ["recent_car_pace_delta_l5", "team_avg_pace_delta_l22", "overall_reliability_rate_l22"]
-    team = with_team_form(entries, keep_ordinal=True).select(*ENTRY_KEY, *TEAM_KEY, ORD, *team_vals)
-    first_in_race = team.groupBy("event_id", *TEAM_KEY).agg(F.min(ORD).alias("_first"))
-    lookup = team.select(*TEAM_KEY, F.col(ORD).alias("_prev_ord"), *[F.col(v).alias(f"_p_{v}") for v in team_vals])
-    prev = first_in_race.withColumn("_prev_ord", F.col("_first") - 1).join(lookup, [*TEAM_KEY, "_prev_ord"], "left")
-    team_lf = team.select(*ENTRY_KEY, *TEAM_KEY).join(prev, ["event_id", *TEAM_KEY], "left").select(
-        *ENTRY_KEY, *[F.col(f"_p_{v}").alias(v) for v in team_vals]
-    )
-
-    base = with_gap_to_pole(entries).select(*ENTRY_KEY, "qualifying_gap_to_pole", "grid_position")
-    return (
-        base.join(driver, ENTRY_KEY)
-        .join(track, ENTRY_KEY)
-        .join(team_lf, ENTRY_KEY)
-        .select(
-            *ENTRY_KEY,
-            "avg_finish_l5",
-            "recent_dnf_count_l5",
-            "avg_racecraft_l22",
-            "track_specialization_l22",
-            "recent_car_pace_delta_l5",
-            "team_avg_pace_delta_l22",
-            "overall_reliability_rate_l22",
-            "qualifying_gap_to_pole",
-            "grid_position",
-        )
+        *[F.col(f"_p_{v}").alias(v) for v in team_vals],
+        "qualifying_gap_to_pole",
+        "grid_position",
     )
 
 

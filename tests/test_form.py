@@ -109,3 +109,20 @@ def test_feature_rows_do_not_depend_on_partitioning(spark, one_driver):
     a = sorted(form.build_features(one_driver).collect())
     b = sorted(form.build_features(one_driver.repartition(3).orderBy(F.rand(3))).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("features", [form.build_features, form.leak_free_features])
+def test_split_path_gives_the_same_features(spark, odd, features):
+    from gridform.plans.entries import entries_from_tables
+    from gridform.session import reliable_checkpoint
+
+    entries = reliable_checkpoint(entries_from_tables(spark, odd))
+    results = {}
+    for strategy in ("window", "blocked"):
+        spark.conf.set(form.ROLLING_CONF, strategy)
+        try:
+            results[strategy] = sorted(tuple(r) for r in features(entries).collect())
+        finally:
+            spark.conf.unset(form.ROLLING_CONF)
+    assert results["window"] == results["blocked"]
+    assert len(results["window"]) == entries.count()
