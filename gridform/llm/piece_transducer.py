@@ -24,11 +24,13 @@ import numpy as np
 import sentencepiece
 from pyspark.sql import Column
 
-from gridform.llm.texts import WordTable, per_text
+from gridform.llm.texts import WordTable, chunks, per_text
 
 MARK = "▁"
 #: How much heavier than the heaviest piece a fallback character is.
 FALLBACK = 10.0
+#: Parts solved together hold so many bytes.
+BLOCK_BYTES = 200_000
 PART = re.compile(rb"[ \n][^ \n]*")
 
 
@@ -146,7 +148,10 @@ class PieceTransducer:
         """A function from a list of texts to their arrays of piece ids."""
 
         def compute(new: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            return *self.encode_parts(new), np.zeros(len(new))
+            """In blocks, as the arcs of all parts at once would take many times their size."""
+            solved = [self.encode_parts(block) for block in chunks(new, BLOCK_BYTES)] or [self.encode_parts([])]
+            ids, sizes = (np.concatenate(x) for x in zip(*solved, strict=True))
+            return ids.astype(np.int32), sizes, np.zeros(len(new), dtype=np.int8)
 
         table = WordTable(compute)
 
