@@ -71,7 +71,7 @@ def _signed(mask: int) -> int:
 
 def spanning_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """A spanning forest of the links between fingerprints of one table entry."""
-    links, left = [], values
+    links, left = [], values.view(np.uint64)  # signed numbers would be counted without their sign
     while len(left) > 1:
         wave, left = [left[0]], left[1:]
         while wave and len(left):
@@ -79,7 +79,7 @@ def spanning_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
             near = np.bitwise_count(left ^ a) <= radius
             if near.any():
                 found, left = left[near], left[~near]
-                links += [(int(a), b) for b in found.tolist()]
+                links += [(int(a.view(np.int64)), b) for b in found.view(np.int64).tolist()]
                 wave.extend(found)
     return links
 
