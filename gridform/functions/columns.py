@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Duration text as the timing feed writes it: 'D days HH:MM:SS' with an optional
 # fraction of up to six digits, for example '0 days 00:01:25.432000'.
-DURATION_TEXT = r"^(\d+) days (\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?$"
+DURATION_TEXT = r"^(\d+) days (\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?\z"
 
 
 def _col(c) -> Column:
@@ -27,19 +27,14 @@ def duration_ms(text) -> Column:
     s = _col(text)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(s, DURATION_TEXT, i).cast("bigint")
+        return F.regexp_extract(s, DURATION_TEXT, i).try_cast("bigint")
 
     frac = F.regexp_extract(s, DURATION_TEXT, 6)
     frac_ms = F.when(frac == "", F.lit(0)).otherwise(
         F.substring(F.rpad(frac, 3, "0"), 1, 3).cast("bigint")
     )
-    total = (
-        part(1) * 86_400_000
-        + part(2) * 3_600_000
-        + part(3) * 60_000
-        + part(4) * 1_000
-        + frac_ms
-    )
+    within_day = part(2) * 3_600_000 + part(3) * 60_000 + part(4) * 1_000 + frac_ms
+    total = F.try_add(F.try_multiply(part(1), F.lit(86_400_000)), within_day)  # more days than fit give null
     return F.when(s.rlike(DURATION_TEXT), total).cast("bigint")
 
 

@@ -154,11 +154,6 @@ def encode_circuit(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return df.join(vocabulary, "circuit_name", "left")
 
 
-def circuit_indicator_names(vocabulary_names: Sequence[str]) -> list[str]:
-    """Indicator column names, one per vocabulary entry: 'Circuit_Name_' plus the name."""
-    return [CIRCUIT_PREFIX + n for n in vocabulary_names]
-
-
 def circuit_vector(slot: Column, n_circuits: int) -> Column:
     """Array of n_circuits doubles with 1.0 at ``slot`` (all zeros when slot is null)."""
     if n_circuits == 0:
@@ -169,15 +164,6 @@ def circuit_vector(slot: Column, n_circuits: int) -> Column:
     )
 
 
-def with_circuit_indicators(df: DataFrame, vocabulary_names: Sequence[str]) -> DataFrame:
-    """One 0/1 DOUBLE column per vocabulary circuit, from ``circuit_slot``."""
-    cols = [
-        F.coalesce(F.col("circuit_slot") == i, F.lit(False)).cast("double").alias(name)
-        for i, name in enumerate(circuit_indicator_names(vocabulary_names))
-    ]
-    return df.select("*", *cols)
-
-
 def align_columns(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Match a model's feature list: drop unknown columns, add missing ones as 0, reorder."""
     present = set(df.columns)

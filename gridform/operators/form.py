@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridform.functions import DNF_RULES, duration_seconds, is_dnf, is_finished, no_negative_zero, racecraft_score
-from gridform.operators.ordering import DEFAULT_BLOCK_ROWS, ORD, Frame, largest_key_rows, rolling, running_totals
+from gridform.operators.ordering import ORD, Frame, rolling, running_totals
 
 DRIVER_KEY = ["series_id", "driver_number"]
 RACE_ORDER = ["season", "round_no", "event_id"]
@@ -46,23 +46,14 @@ FEATURES = [
 ROLLING_CONF = "spark.gridform.rolling.strategy"
 
 
-def _roll(df: DataFrame, keys, order, frames, keep_ordinal: bool = False, measure: DataFrame | None = None) -> DataFrame:
-    """Rolling frames with the configured strategy: ``auto`` (default), ``blocked`` or ``window``.
-
-    ``measure`` is a DataFrame with the same rows per key as ``df`` (for
-    example the stored entries that ``df`` only adds columns to); the size
-    check of ``auto`` then reads it instead of computing ``df``.
-    """
-    strategy = _strategy(df, keys, measure)
-    return rolling(df, keys, order, frames, keep_ordinal=keep_ordinal, strategy=strategy)
+def _strategy(df: DataFrame) -> str:
+    """The configured ordering strategy: ``auto`` (default), ``blocked`` or ``window``."""
+    return df.sparkSession.conf.get(ROLLING_CONF, "auto")
 
 
-def _strategy(df: DataFrame, keys, measure: DataFrame | None = None) -> str:
-    """The configured ordering strategy; ``auto`` is resolved on ``measure`` when given."""
-    strategy = df.sparkSession.conf.get(ROLLING_CONF, "auto")
-    if strategy == "auto" and measure is not None:
-        strategy = "blocked" if largest_key_rows(measure, keys) > DEFAULT_BLOCK_ROWS else "window"
-    return strategy
+def _roll(df: DataFrame, keys, order, frames, keep_ordinal: bool = False) -> DataFrame:
+    """Rolling frames with the configured strategy."""
+    return rolling(df, keys, order, frames, keep_ordinal=keep_ordinal, strategy=_strategy(df))
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -89,7 +80,7 @@ def with_gap_to_pole(entries: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- driver form
 
 
-def with_driver_form(entries: DataFrame, measure: DataFrame | None = None) -> DataFrame:
+def with_driver_form(entries: DataFrame) -> DataFrame:
     """racecraft_score, is_dnf and the driver's rolling 5/5/22-race form, current race included."""
     e = entries.withColumn("racecraft_score", racecraft_score()).withColumn("is_dnf", is_dnf())
     frames = [
@@ -99,7 +90,7 @@ def with_driver_form(entries: DataFrame, measure: DataFrame | None = None) -> Da
         Frame("_rc_sum22", "sum", "racecraft_score", -21),
         Frame("_rc_n22", "count", "racecraft_score", -21),
     ]
-    out = _roll(e, DRIVER_KEY, RACE_ORDER, frames, measure=measure)
+    out = _roll(e, DRIVER_KEY, RACE_ORDER, frames)
     return out.select(
         *[c for c in out.columns if not c.startswith("_") and c != "recent_dnf_count_l5"],
         _ratio(F.col("_fin_sum5"), F.col("_fin_n5")).alias("avg_finish_l5"),
@@ -108,7 +99,7 @@ def with_driver_form(entries: DataFrame, measure: DataFrame | None = None) -> Da
     )
 
 
-def with_track_specialization(entries: DataFrame, measure: DataFrame | None = None) -> DataFrame:
+def with_track_specialization(entries: DataFrame) -> DataFrame:
     """track_specialization_l22 per driver and circuit.
 
     d = finish minus the mean finish of all the driver's rows at that circuit
@@ -124,7 +115,7 @@ def with_track_specialization(entries: DataFrame, measure: DataFrame | None = No
         Frame("_s22", "sum", "finish_position", -21),
         Frame("_k22", "count", "finish_position", -21),
     ]
-    out = _roll(e, CIRCUIT_KEY, RACE_ORDER, frames, measure=measure)
+    out = _roll(e, CIRCUIT_KEY, RACE_ORDER, frames)
     num = F.col("_n") * F.col("_s22") - F.col("_k22") * F.col("_S")
     den = F.col("_n") * F.col("_k22")
     return out.withColumn("track_specialization_l22", _ratio(num, den)).drop("_S", "_n", "_s22", "_k22")
@@ -164,10 +155,10 @@ TEAM_FRAMES = [
 ]
 
 
-def with_team_form(entries: DataFrame, keep_ordinal: bool = False, measure: DataFrame | None = None) -> DataFrame:
+def with_team_form(entries: DataFrame, keep_ordinal: bool = False) -> DataFrame:
     """Team pace and reliability over the team's last 5 and 22 car rows, current row included."""
     e = with_team_race_pace(entries).withColumn("is_finished", is_finished())
-    out = _roll(e, TEAM_KEY, TEAM_ORDER, TEAM_FRAMES, keep_ordinal=keep_ordinal, measure=measure)
+    out = _roll(e, TEAM_KEY, TEAM_ORDER, TEAM_FRAMES, keep_ordinal=keep_ordinal)
     return (
         out.withColumn("recent_car_pace_delta_l5", no_negative_zero(F.col("recent_car_pace_delta_l5")))
         .withColumn("team_avg_pace_delta_l22", no_negative_zero(F.col("team_avg_pace_delta_l22")))
@@ -200,13 +191,12 @@ def build_features(entries: DataFrame) -> DataFrame:
 
     The families are chained on one DataFrame instead of being computed apart
     and joined back, so the plan shuffles once per window partitioning (race,
-    driver, driver and circuit, team) and never on the entry key. Key sizes
-    are measured on ``entries`` itself, which the chain only adds columns to.
+    driver, driver and circuit, team) and never on the entry key.
     """
     chained = with_gap_to_pole(entries)
-    chained = with_driver_form(chained, measure=entries)
-    chained = with_track_specialization(chained, measure=entries)
-    chained = with_team_form(chained, measure=entries)
+    chained = with_driver_form(chained)
+    chained = with_track_specialization(chained)
+    chained = with_team_form(chained)
     rest = [c for c in entries.columns if c not in ENTRY_KEY]
     return chained.select(*ENTRY_KEY, *rest, *FEATURE_COLUMNS)
 
@@ -241,7 +231,7 @@ def leak_free_features(entries: DataFrame) -> DataFrame:
         Frame("_rc_sum22", "sum", "racecraft_score", -22, -1),
         Frame("_rc_n22", "count", "racecraft_score", -22, -1),
     ]
-    e = _roll(e, DRIVER_KEY, RACE_ORDER, driver_frames, measure=entries)
+    e = _roll(e, DRIVER_KEY, RACE_ORDER, driver_frames)
 
     # Mean finish over all previous races of the driver: running totals.
     e = running_totals(
@@ -252,18 +242,17 @@ def leak_free_features(entries: DataFrame) -> DataFrame:
             "_all_n": F.col("finish_position").isNotNull().cast("int"),
         },
         keys=DRIVER_KEY,
-        strategy=_strategy(e, DRIVER_KEY, measure=entries),
+        strategy=_strategy(e),
     )
     e = _roll(
         e,
         CIRCUIT_KEY,
         RACE_ORDER,
         [Frame("_c_sum", "sum", "finish_position", -22, -1), Frame("_c_n", "count", "finish_position", -22, -1)],
-        measure=entries,
     )
 
     team_vals = ["recent_car_pace_delta_l5", "team_avg_pace_delta_l22", "overall_reliability_rate_l22"]
-    team = with_team_form(entries, keep_ordinal=True, measure=entries).select(*ENTRY_KEY, *TEAM_KEY, ORD, *team_vals)
+    team = with_team_form(entries, keep_ordinal=True).select(*ENTRY_KEY, *TEAM_KEY, ORD, *team_vals)
     first_in_race = team.groupBy("event_id", *TEAM_KEY).agg(F.min(ORD).alias("_first"))
     lookup = team.select(*TEAM_KEY, F.col(ORD).alias("_prev_ord"), *[F.col(v).alias(f"_p_{v}") for v in team_vals])
     prev = first_in_race.withColumn("_prev_ord", F.col("_first") - 1).join(lookup, [*TEAM_KEY, "_prev_ord"], "left")

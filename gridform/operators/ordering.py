@@ -2,11 +2,9 @@
 
 A window ``partitionBy(key).orderBy(...)`` sends every row of one key to one
 task, and a window without ``partitionBy`` sends the whole table to one task.
-Both break when one key holds a large share of the rows. The primitives here
-keep every task bounded. Each first measures its largest key with one
-aggregate (partial counts per task, then a shuffle of one row per key); when
-no key exceeds the per-task bound it uses the plain window, which is exact
-and needs no extra stage. Only past the bound does it take the split path:
+The keys of this library (a driver, a team, a circuit of one series) are bounded
+by the races of that series, so their rows fit in one task and use that window.
+An order over the whole table has no such bound and always takes the split path:
 
 * ``running_totals`` range-partitions on ``(keys, order)``, so that a hot key is
   spread over many partitions, takes running sums inside each partition, and
@@ -38,30 +36,18 @@ ORD = "_gf_ord"
 BLOCK = "_gf_block"
 HALO = "_gf_halo"
 
-# Rows per block of a rolling frame, and the most rows one key may put into a
-# single window task before the split path is taken.
+# Rows per block of a rolling frame on the split path.
 DEFAULT_BLOCK_ROWS = 1 << 20
 
-# Strategies: "auto" measures the largest key, "blocked" always splits keys,
+# Strategies: "auto" splits only an order without keys, "blocked" always splits,
 # "window" always uses one window task per key.
 STRATEGIES = ("auto", "blocked", "window")
 
 
-def largest_key_rows(df: DataFrame, keys: Sequence[str] = ()) -> int:
-    """Row count of the largest key of ``df`` (all rows when there are no keys)."""
-    keys = list(keys)
-    if not keys:
-        return df.count()
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gf_n")).agg(F.max("_gf_n")).first()
-    return int(row[0] or 0) if row is not None else 0
-
-
-def _split_needed(df: DataFrame, keys: Sequence[str], strategy: str, bound: int) -> bool:
+def _split_needed(keys: Sequence[str], strategy: str) -> bool:
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
-    if strategy == "auto":
-        return largest_key_rows(df, keys) > bound
-    return strategy == "blocked"
+    return strategy == "blocked" or (strategy == "auto" and not keys)
 
 
 def _names(cols: Sequence[str]) -> list[str]:
@@ -75,20 +61,19 @@ def running_totals(
     keys: Sequence[str] = (),
     inclusive: bool = False,
     strategy: str = "auto",
-    max_task_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Add, per key, the sum of each value over all earlier rows in ``order``.
 
     ``values`` maps output names to numeric columns. With ``inclusive`` the
     current row counts too. Keys must not be null; the order must be unique
-    within a key. Keys of at most ``max_task_rows`` rows use a plain window;
-    a larger key is range-partitioned over many tasks.
+    within a key. With keys this is a plain window; without, the rows are
+    range-partitioned over many tasks.
     """
     keys = _names(keys)
     order = _names(order)
     vals = {out: (F.col(c) if isinstance(c, str) else c) for out, c in values.items()}
     upper = Window.currentRow if inclusive else -1
-    if not _split_needed(df, keys, strategy, max_task_rows):
+    if not _split_needed(keys, strategy):
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         w = w.rowsBetween(Window.unboundedPreceding, upper)
         keep = [c for c in df.columns if c not in vals]
@@ -136,12 +121,9 @@ def ordinals(
     keys: Sequence[str] = (),
     name: str = ORD,
     strategy: str = "auto",
-    max_task_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its key, by ``order``."""
-    return running_totals(
-        df, order, {name: F.lit(1)}, keys=keys, strategy=strategy, max_task_rows=max_task_rows
-    ).withColumn(name, F.col(name).cast("bigint"))
+    return running_totals(df, order, {name: F.lit(1)}, keys=keys, strategy=strategy).withColumn(name, F.col(name).cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -184,10 +166,9 @@ def rolling(
     keep_ordinal: bool = False,
     strategy: str = "auto",
 ) -> DataFrame:
-    """Evaluate bounded rolling frames per key without putting a whole key in one task.
+    """Evaluate bounded rolling frames per key.
 
-    When every key fits in one block the frames are plain per-key windows.
-    Otherwise rows are numbered within their key (``ordinals``), cut into
+    With keys the frames are plain per-key windows. On the split path rows are numbered within their key (``ordinals``), cut into
     blocks of ``block_rows`` consecutive ordinals, and each block is extended
     with the last rows of the previous block, enough for the widest frame.
     The frames are then ordinary row windows over ``(keys, block)``. With
@@ -199,7 +180,7 @@ def rolling(
         raise ValueError("rolling frames may only look backwards")
     if reach >= block_rows:
         raise ValueError("frame is wider than a block")
-    if not _split_needed(df, keys, strategy, block_rows):
+    if not _split_needed(keys, strategy):
         out = rolling_simple(df, keys, order, frames)
         if keep_ordinal:
             w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
@@ -223,7 +204,7 @@ def rolling_simple(
 ) -> DataFrame:
     """The same frames as ``rolling`` as plain per-key windows (one task per key).
 
-    Only for keys known to be small; ``rolling`` checks that first.
+    For keys whose rows are bounded, as those of this library are.
     """
     w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
     return df.select("*", *[f.expr(w).alias(f.name) for f in frames])

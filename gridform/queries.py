@@ -28,7 +28,7 @@ from gridform.plans import model as model_plan
 from gridform.plans import entries as entries_plan
 from gridform.plans import upcoming as upcoming_plan
 from gridform.session import new_run_dir, reliable_checkpoint
-from gridform.sources.tables import Tables, season_scan as calendar_seasons
+from gridform.sources.tables import SCHEMAS, Tables, season_scan as calendar_seasons
 
 ENTRY_KEY = ["event_id", "driver_number"]
 
@@ -413,10 +413,9 @@ def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def align_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows matched to the model's feature list, circuits as one indicator array."""
     prepared = dataset_plan.prepare_dataset(_entries(spark, tables_dir))
-    names = ds.circuit_indicator_names(prepared.circuits)
-    test = ds.with_circuit_indicators(prepared.table.where(F.col("split") == "test"), prepared.circuits)
-    aligned = ds.align_columns(test, [*ds.MODEL_INPUTS, *names], keep=ENTRY_KEY)
-    vector = F.array(*[F.col(f"`{n}`") for n in names]) if names else F.array().cast("array<double>")
+    test = prepared.table.where(F.col("split") == "test")
+    aligned = ds.align_columns(test, [*ds.MODEL_INPUTS, "circuit_slot"], keep=ENTRY_KEY)
+    vector = ds.circuit_vector(F.col("circuit_slot"), len(prepared.circuits))
     return aligned.select(*ENTRY_KEY, *ds.MODEL_INPUTS, vector.alias("circuit_vector"))
 
 
@@ -427,10 +426,16 @@ def _vocabulary(entries: DataFrame) -> DataFrame:
     return ds.circuit_vocabulary(dataset_plan.split_entries(entries))
 
 
+def _upcoming_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hand-made grid by its own headers, trimmed; fails if a required column is missing."""
+    raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/upcoming_grid.parquet")
+    grid = feeds.conform_columns(raw, ["event_id", *serving.UPCOMING_COLUMNS])
+    return grid.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["upcoming_grid"] if f.name in grid.columns])
+
+
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validated upcoming grid with trimmed headers; input lacking a column is rejected."""
-    grid = feeds.conform_columns(Tables(spark, tables_dir).upcoming_grid, serving.UPCOMING_COLUMNS)
-    return grid.select("event_id", *serving.UPCOMING_COLUMNS)
+    return _upcoming_grid(spark, tables_dir).select("event_id", *serving.UPCOMING_COLUMNS)
 
 
 def upcoming_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -535,9 +540,10 @@ def median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model input of every upcoming entrant, stored as a table."""
     t = Tables(spark, tables_dir)
+    grid = _upcoming_grid(spark, tables_dir)
     entries = _entries(spark, tables_dir)
     rows = upcoming_plan.prediction_input(
-        t.upcoming_grid, t.race_calendar, form.build_features(entries), _vocabulary(entries)
+        grid, t.race_calendar, form.build_features(entries), _vocabulary(entries)
     )
     path = new_run_dir(spark, "prediction-input")
     rows.write.mode("overwrite").parquet(path)
@@ -552,28 +558,23 @@ def driver_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ model
 
-# Fitted podium models of this process, keyed by session, tables folder and
-# feature set, so that the jobs below share one fit of the same model.
+# Fitted podium models of this process, keyed by session and a digest of the
+# training table, so that the jobs below share a fit only while the data are the same.
 _FITTED: dict[tuple, dict] = {}
 
 
 def _fitted(spark: SparkSession, tables_dir: str, leak_free: bool) -> dict:
-    key = (spark.sparkContext.applicationId, tables_dir, leak_free)
+    entries = _entries(spark, tables_dir)
+    prepared = dataset_plan.prepare_dataset(entries, leak_free=leak_free)
+    table = reliable_checkpoint(prepared.table)
+    digest = table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, leak_free, tuple(digest), tuple(prepared.circuits))
     if key not in _FITTED:
-        entries = _entries(spark, tables_dir)
-        prepared = dataset_plan.prepare_dataset(entries, leak_free=leak_free)
-        table = reliable_checkpoint(prepared.table)
         model = model_plan.fit_podium_model(ds.union_train_val(table), prepared.circuits)
         path = new_run_dir(spark, "podium-model")
         model_plan.save_model(model, path)
-        _FITTED[key] = {
-            "entries": entries,
-            "table": table,
-            "vocabulary": prepared.vocabulary,
-            "model": model,
-            "path": path,
-        }
-    return _FITTED[key]
+        _FITTED[key] = {"model": model, "path": path}
+    return {"entries": entries, "table": table, "vocabulary": prepared.vocabulary, **_FITTED[key]}
 
 
 def _test_rows(fit: dict) -> DataFrame:

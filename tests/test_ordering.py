@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridform.operators.ordering import Frame, largest_key_rows, ordinals, rolling, rolling_simple, running_totals
+from gridform.operators.ordering import Frame, ordinals, rolling, rolling_simple, running_totals
 
 
 def _rows(seed: int = 7, n: int = 400):
@@ -65,14 +65,14 @@ def test_rolling_rejects_forward_frames(spark):
         rolling(df, ["k"], ["t"], [Frame("x", "sum", "v", -1, 1)])
 
 
-def test_auto_strategy_splits_only_past_the_bound(spark):
+def test_split_and_whole_keys_agree(spark):
     rows = _rows(seed=3)
     df = spark.createDataFrame(rows, "k string, t int, v int").repartition(3)
     frames = [Frame("avg5", "avg", "v", -4)]
     want = rolling_simple(df, ["k"], ["t"], frames).toPandas().sort_values(["k", "t"]).reset_index(drop=True)
-    # The hot key holds more rows than a 16-row block, so the split path runs.
-    assert largest_key_rows(df, ["k"]) > 16
-    split = rolling(df, ["k"], ["t"], frames, block_rows=16, keep_ordinal=True).toPandas()
+    # The hot key holds more rows than a 16-row block.
+    assert df.groupBy("k").count().agg({"count": "max"}).first()[0] > 16
+    split = rolling(df, ["k"], ["t"], frames, block_rows=16, keep_ordinal=True, strategy="blocked").toPandas()
     whole = rolling(df, ["k"], ["t"], frames, keep_ordinal=True).toPandas()
     for got in (split, whole):
         got = got.sort_values(["k", "t"]).reset_index(drop=True)
