@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 SPACES = " \t\n\x0b\x0c\r"
 #: Texts are measured together until they hold so many characters.
-CHUNK_CHARS = 3_000_000
+CHUNK_CHARS = 1_500_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -45,8 +45,9 @@ def per_text(schema: str, prepare: Callable[[], Callable[[list[str | None]], Seq
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         measure = prepare()
         for texts in batches:
-            rows = [row for part in chunks(texts) for row in measure(part)]
-            yield pd.DataFrame({n: pd.Series([r[i] for r in rows], dtype=object) for i, n in enumerate(names)})
+            for part in chunks(texts):
+                rows = measure(part)
+                yield pd.DataFrame({n: pd.Series([r[i] for r in rows], dtype=object) for i, n in enumerate(names)})
 
     apply.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(apply, schema)
@@ -61,7 +62,7 @@ class WordTable:
     at ``limit`` words, so that memory stays bounded.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]], limit: int = 500_000):
+    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]], limit: int = 200_000):
         self.compute, self.limit = compute, limit
         self.index: dict[bytes, int] = {}
         self.flat, self.sizes, self.figures = compute([])
