@@ -22,59 +22,72 @@ def initial(n_inputs: int, n_classes: int, length: int, dim: int = 16, hidden: i
     return {k: (rng.normal(size=s) * scale.get(k, s[0] ** -0.5)).astype(np.float32) for k, s in shapes.items()}
 
 
-def _softmax(x: np.ndarray, seen: np.ndarray | float = 1.0) -> np.ndarray:
-    """Softmax over the last axis, in place; ``seen`` is 0 where nothing may be drawn from."""
-    np.clip(x, -60, 60, out=x)
-    np.exp(x, out=x)
-    x *= seen
-    x /= x.sum(axis=-1, keepdims=True)
-    return x
+def _with_ones(x: np.ndarray) -> np.ndarray:
+    """``x`` with a last column of ones, so that a product with it also gives sums."""
+    return np.concatenate([x, np.ones((*x.shape[:-1], 1), dtype=x.dtype)], axis=-1)
 
 
-def _hidden_states(p: Parameters, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+def _odds(x: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(x, -60, 60, out=x), out=x)
+
+
+def _hidden_states(p: Parameters, inputs: np.ndarray, last: int) -> tuple[np.ndarray, ...]:
+    """States of the ``last`` positions of each window, and what the gradients need."""
+    length = inputs.shape[1]
     x = p["embed"][inputs]
-    x += p["place"][: inputs.shape[1]]
-    q, k, v = x @ (p["query"] * np.float32(x.shape[-1] ** -0.5)), x @ p["key"], x @ p["value"]
-    weights = _softmax(q @ k.transpose(0, 2, 1), np.tri(inputs.shape[1], dtype=x.dtype))  # no position sees a later one
-    h = weights @ v
-    h += x
+    x += p["place"][:length]
+    own = x[:, length - last :]
+    q, k, v = own @ (p["query"] * np.float32(x.shape[-1] ** -0.5)), x @ p["key"], _with_ones(x @ p["value"])
+    odds = _odds(q @ k.transpose(0, 2, 1))
+    odds *= np.tri(length, dtype=x.dtype)[length - last :]  # no position sees a later one
+    read = odds @ v
+    total = read[..., -1:]
+    read = read[..., :-1] / total
+    h = read + own
     up = np.maximum(h @ p["up"], 0)
-    return x, q, k, v, weights, h, up, h + up @ p["down"]
+    return x, q, k, v, odds, total, read, h, up, h + up @ p["down"]
+
+
+def _class_odds(p: Parameters, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of each class after each state, and their sums."""
+    odds = _odds(states @ np.concatenate([p["out"], p["bias"]]))
+    return odds, odds @ np.ones(odds.shape[-1], dtype=odds.dtype)
 
 
 def class_probabilities(p: Parameters, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Probability of the class ``targets`` after each position; targets cover the last positions of each window."""
-    states = _hidden_states(p, inputs)[-1][:, inputs.shape[1] - targets.shape[1] :]
-    odds = states @ p["out"]
-    odds += p["bias"]
-    np.exp(np.clip(odds, -60, 60, out=odds), out=odds)
-    return np.take_along_axis(odds, targets[..., None], axis=-1)[..., 0] / odds.sum(axis=-1)
+    states = _hidden_states(p, inputs, targets.shape[1])[-1]
+    odds, total = _class_odds(p, _with_ones(states.reshape(-1, states.shape[-1])))
+    return (odds[np.arange(targets.size), targets.ravel()] / total).reshape(targets.shape)
 
 
 def gradients(p: Parameters, inputs: np.ndarray, targets: np.ndarray) -> tuple[Parameters, float]:
-    """Gradients of the mean loss, and the loss; targets under 0 don't count."""
-    x, q, k, v, weights, h, up, states = _hidden_states(p, inputs)
-    d = x.shape[-1]
-    slope = _softmax(states @ p["out"] + p["bias"])
-    real = targets >= 0
-    n = max(1, int(real.sum()))
-    rows, places = np.nonzero(real)
-    own = slope[rows, places, targets[real]]
-    loss = -float(np.log(own + 1e-30).sum()) / n
-    slope[rows, places, targets[real]] -= 1
-    slope *= real[..., None] / np.float32(n)
+    """Gradients of the mean loss, and the loss; targets under 0 don't count.
+
+    Odds are never divided by their sums: the division moves to the narrower
+    arrays that they are multiplied with.
+    """
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    g = {"out": flat(states).T @ flat(slope), "bias": flat(slope).sum(axis=0, keepdims=True)}
-    d_states = slope @ p["out"].T
+    x, q, k, v, odds, total, read, h, up, states = _hidden_states(p, inputs, inputs.shape[1])
+    states = _with_ones(flat(states))
+    slope, sums = _class_odds(p, states)
+    places, real, target = np.arange(targets.size), targets.ravel() >= 0, np.maximum(targets.ravel(), 0)
+    n = max(1, int(real.sum()))
+    loss = -float(np.log(slope[places, target] / sums + 1e-30)[real].sum()) / n
+    slope[places, target] -= sums
+    share = (real / (sums * np.float32(n)))[:, None]
+    out = (slope.T @ (states * share)).T
+    g = {"out": out[:-1], "bias": out[-1:]}
+    d_states = (slope @ p["out"].T * share).reshape(h.shape)
     g["down"] = flat(up).T @ flat(d_states)
     d_up = (d_states @ p["down"].T) * (up > 0)
     g["up"] = flat(h).T @ flat(d_up)
     d_h = d_states + d_up @ p["up"].T
-    d_v = weights.transpose(0, 2, 1) @ d_h
-    d_w = d_h @ v.transpose(0, 2, 1)
-    d_w -= (d_w * weights).sum(axis=-1, keepdims=True)
-    d_w *= weights
-    d_q, d_k = d_w @ k * d**-0.5, d_w.transpose(0, 2, 1) @ q
+    d_read = d_h / total
+    d_v = odds.transpose(0, 2, 1) @ d_read
+    d_odds = np.concatenate([d_read, -(d_read * read).sum(axis=-1, keepdims=True)], axis=-1) @ v.transpose(0, 2, 1)
+    d_odds *= odds
+    d_q, d_k = d_odds @ k * x.shape[-1] ** -0.5, d_odds.transpose(0, 2, 1) @ q
     d_x = d_h.copy()
     for name, part in (("query", d_q), ("key", d_k), ("value", d_v)):
         g[name] = flat(x).T @ flat(part)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from gridform.llm.language_model import text_scores
+from gridform.llm import attention
+from gridform.llm.language_model import earlier_copies, text_scores
 from gridform.llm.queries import vocabulary
 
 
@@ -22,3 +24,26 @@ def test_counts_and_base_scores_match_brute_force(spark):
     assert sorted((*r[:4], round(r.base_score, 6)) for r in rows) == want
     assert all(r.score < 0 and math.isfinite(r.score) for r in rows)
     assert text_scores(docs.where("false"), F.lit(False), vocabulary("byte_bpe_multi_50k.tiktoken")).count() == 0
+
+
+def test_words_never_seen_count_however_long(spark):
+    texts = ["the cat saw a bird"] * 30 + ["the cat", "the cat " + "qzx" * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in text_scores(docs, F.col("doc_id") >= 30, vocabulary("byte_bpe_multi_50k.tiktoken")).collect()}
+    assert math.isfinite(scores[31]) and scores[31] < scores[30] - 1000
+
+
+def test_earlier_copies_match_brute_force():
+    texts = [np.array(t, dtype=np.int64) for t in ([3, 1, 3, 3, 1], [], [3, 0, 0])]
+    assert earlier_copies(texts).tolist() == [list(t[:i]).count(w) for t in texts for i, w in enumerate(t)]
+
+
+def test_gradients_match_small_steps():
+    p = {k: v.astype(np.float64) for k, v in attention.initial(7, 5, 6, dim=4, hidden=6).items()}
+    inputs, targets = np.random.default_rng(1).integers(0, 7, (3, 6)), np.random.default_rng(2).integers(-1, 5, (3, 6))
+    slopes, _ = attention.gradients(p, inputs, targets)
+    for name, value in p.items():
+        at = np.unravel_index(np.argmax(np.abs(slopes[name])), value.shape)
+        up, down = ({**p, name: value + sign * 1e-5 * (np.arange(value.size).reshape(value.shape) == np.ravel_multi_index(at, value.shape))} for sign in (1, -1))
+        measured = (attention.gradients(up, inputs, targets)[1] - attention.gradients(down, inputs, targets)[1]) / 2e-5
+        assert abs(measured - slopes[name][at]) < 1e-4
