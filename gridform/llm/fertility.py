@@ -8,6 +8,7 @@ fall back to bytes or use few different tokens. Each document is measured as
 - the share of tokens that are only bytes of a character, to which the
   vocabulary falls back where it has no token for the whole,
 - the entropy of its tokens, as a share of the most that so many could have,
+  averaged over windows of one size, as this share falls with length in any text,
 
 and is rejected if a measure leaves the band of its language or script. Each word is
 encoded with the space before it, so a word's tokens are the same everywhere
@@ -31,6 +32,8 @@ from gridform.llm.texts import SPACES, WordTable, per_text, split_encoded, words
 #: How the byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SYMBOLS = "#*$%&|<>"
+#: Tokens whose entropy is taken together.
+WINDOW = 2000
 
 
 class Band(NamedTuple):
@@ -94,13 +97,26 @@ def repeated_words(rows: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def entropy_share(tokens: np.ndarray) -> float:
-    """Entropy of the token distribution over that of equally many different tokens; 1 for one token or none."""
-    if len(tokens) < 2:
+def entropy_share(tokens: np.ndarray, window: int = WINDOW) -> float:
+    """Entropy of the token distribution over that of equally many different tokens; 1 for one token or none.
+
+    Of more than ``window`` tokens it is the mean over consecutive windows. The
+    last one also has ``window`` tokens, but counts by those that are new in it.
+    """
+    size = min(len(tokens), window)
+    if size < 2:
         return 1.0
-    ordered = np.sort(tokens)
-    counts = np.diff(np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])))
-    return 1.0 - float((counts * np.log2(counts)).sum()) / (len(tokens) * math.log2(len(tokens)))
+    whole, rest = divmod(len(tokens), size)
+    parts = tokens[: whole * size].reshape(whole, size)
+    weights = np.full(whole, size)
+    if rest:
+        parts, weights = np.vstack([parts, tokens[-size:]]), np.append(weights, rest)
+    ordered = np.sort(parts, axis=1)
+    opens = np.ones(ordered.shape, dtype=bool)
+    opens[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+    first = np.flatnonzero(opens)
+    counts = np.diff(np.append(first, opens.size))
+    return 1.0 - float((counts * np.log2(counts) * weights[first // size]).sum()) / (len(tokens) * size * math.log2(size))
 
 
 def measure_with(ranks: bytes):

@@ -55,6 +55,25 @@ def test_fertility_keeps_prose_and_rejects_noise(spark):
     assert [r.fertility.n_words for r in rows] == [len((t or "").split()) for t in texts]
 
 
+def test_length_alone_rejects_no_clean_text(spark):
+    common = """the of and to in that is was he for it with as his on be at by had not are but from or have an they which one you were her all
+        she there would their we him been has when who will more no if out so said what up its about into than them can only other new some
+        could time these two may then do first any my now such like our over man me even most made after also did many before must through
+        back years where much your way well down should because each just those people how too little state good very make world still own
+        see men work long get here between both life being under never day same another know while last might us great old year off come"""
+    rng = random.Random(4)
+    text = " ".join(rng.choices(common.split(), k=250_000))
+    rows = fertility.fertility_verdicts(frame(spark, [text, text[:5000]]), vocabulary("byte_bpe_multi_50k.tiktoken")).orderBy("doc_id").collect()
+    assert len(text) > 1_000_000 and [r.fertility.kept for r in rows] == [True, True]
+    assert rows[0].fertility.token_entropy > 0.6
+
+
+def test_windows_of_entropy_cover_the_whole_text():
+    tokens = np.array([1, 1, 1, 1, 1, 2, 3, 4, 5, 6])
+    assert fertility.entropy_share(tokens, 4) == pytest.approx((4 * 0 + 4 * 1 + 2 * 1) / 10)
+    assert fertility.entropy_share(tokens[:4], 4) == 0 and fertility.entropy_share(tokens[5:], 100) == pytest.approx(1)
+
+
 # ------------------------------------------------------------------ duplicates
 
 
