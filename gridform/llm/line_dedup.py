@@ -3,7 +3,8 @@
 A text is cut into units after line breaks and sentence ends. A unit's digest
 covers its words in lower case, or the last ``least_words`` words up to its
 end if it is shorter, so a short sentence only counts as repeated within a
-longer repeated passage. The occurrence in the smallest doc_id, then the first
+longer repeated passage. A whole line counts as repeated by its own words,
+however few they are. The occurrence in the smallest doc_id, then the first
 in its text, stays; all others are removed, with their places in the original
 text on record.
 """
@@ -14,7 +15,7 @@ import re
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridform.llm.texts import per_text, without_spans
@@ -22,36 +23,56 @@ from gridform.llm.texts import per_text, without_spans
 BREAK = re.compile(r"(?:\n|(?<=[.!?]) )[ \n]*+")
 
 
+def _digest(words: list[bytes], before: bytes = b"") -> tuple[int, int]:
+    digest = xxhash.xxh3_128_intdigest(before + b" ".join(words))
+    return (digest >> 64) - 2**63, (digest & (2**64 - 1)) - 2**63
+
+
 def unit_digests(text: str | None, least_words: int) -> list[tuple[int, int, int, int]]:
-    """(high, low, start, end) of each unit: its digest and its characters, the white space after it included."""
+    """(high, low, start, end) of each unit and line: its digest and its characters, the white space after it included.
+
+    A line that opens with ``least_words`` words or more in one unit has no
+    digest of its own, as those of its units depend on nothing before it.
+    """
     text = text or ""
-    out, found, start = [], [], 0
-    for end in [*(m.end() for m in BREAK.finditer(text)), len(text)]:
+    out, found, line, start, line_start, short = [], [], [], 0, 0, False
+    for end, ends_line in [*((m.end(), "\n" in m[0]) for m in BREAK.finditer(text)), (len(text), True)]:
         own = text[start:end].lower().encode("utf-8").split()
         found = [*found[-least_words:], *own]
         if own and len(found) >= least_words:
-            digest = xxhash.xxh3_128_intdigest(b" ".join(found[-max(least_words, len(own)) :]))
-            out.append(((digest >> 64) - 2**63, (digest & (2**64 - 1)) - 2**63, start, end))
+            out.append((*_digest(found[-max(least_words, len(own)) :]), start, end))
+        if own and not line:
+            short = len(own) < least_words
+        line += own
         start = end
+        if ends_line:
+            if line and short:
+                out.append((*_digest(line, b"\n"), line_start, end))  # never equal to a unit's
+            line, line_start = [], end
     return out
 
 
 def repeated_units(docs: DataFrame, least_words: int = 10) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``removed`` of the texts that lose something.
 
-    ``removed`` is an array of (start, end, first_doc_id). A repeated unit's
-    first occurrence is found by grouping digests, so a passage that very many
-    texts share is counted where it is read and never gathered.
+    ``removed`` is an array of (start, end, first_doc_id) without overlaps: a
+    repeated line stands for the repeated units in it. A repeated unit's first
+    occurrence is found by grouping digests, so a passage that very many texts
+    share is counted where it is read and never gathered.
     """
     digests = per_text("units array<struct<high: long, low: long, start: int, end: int>>", lambda: lambda texts: [(unit_digests(t, least_words),) for t in texts])
     units = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(digests(F.col("text"))["units"]).alias("u")).select("doc_id", "text_hash", "u.*")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start")
     firsts = units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    before = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("end"), "first_doc_id").rowsBetween(Window.unboundedPreceding, -1)  # one text
     return (
         units.join(firsts.drop("times"), ["high", "low"])
         .where(~F.col("first").eqNullSafe(place))
+        .select("doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
+        .withColumn("reached", F.max("end").over(before))
+        .where("reached IS NULL OR start >= reached")
         .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("first.doc_id").alias("first_doc_id")))).alias("removed"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "first_doc_id"))).alias("removed"))
     )
 
 

@@ -129,6 +129,27 @@ def test_repeated_passages_leave_only_the_first(spark):
     assert "".join(texts[1][s.start : s.end] for s in rows[1].removed) == passage + " "
 
 
+def test_short_lines_repeat_by_their_own_words(spark):
+    texts = [f"{filler(i, 12)}\nShare this page\nRead on. Or not.\n{filler(i + 20, 12)} end." for i in range(5)] + ["share  this page", "Or not."]
+    rows = line_dedup.without_repeats(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], *(f"{filler(i, 12)}\n{filler(i + 20, 12)} end." for i in range(1, 5)), "", "Or not."]
+    assert all([texts[i][s.start : s.end] for s in rows[i].removed] == ["Share this page\n", "Read on. Or not.\n"] for i in range(1, 5))
+    assert all(s.first_doc_id == 0 for r in rows for s in r.removed)
+
+
+def test_every_repeated_sentence_keeps_a_copy(spark):
+    rng = random.Random(8)
+    some = ["A b.", "C.", "D e f.", f"{filler(1, 4)}.", f"{filler(2, 11)}."]
+    texts = ["".join(rng.choice(some) + rng.choice(" \n") for _ in range(12)) for _ in range(40)]
+    rows = line_dedup.without_repeats(frame(spark, texts)).orderBy("doc_id").collect()
+    left = "\n".join(r.text for r in rows)
+    assert all(s in left for s in some)
+    lines = [line.split() for r in rows for line in texts[r.doc_id].split("\n") if line.strip()]
+    assert len(left) < sum(map(len, texts)) and len({tuple(w) for w in lines}) < len(lines)
+    for r in rows:
+        assert all(a.end <= b.start for a, b in itertools.pairwise(r.removed))
+
+
 # ------------------------------------------------------------------ tokens
 
 
