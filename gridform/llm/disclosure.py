@@ -9,8 +9,11 @@ term discloses log(P(e|t) / P(e)) of the entity's -log P(e). Terms above a
 threshold are generalised to their kind of word, those above a higher one are
 removed, within the contexts of that entity.
 
-Evidence must come from several different contexts. Copies of one passage are
-the same context, so they count once.
+Most entities have one or two contexts, so P(e|t) is estimated from few
+occurrences: each term counts as seen ``prior_weight`` times more, beside the
+entity as often as any word is. A term seen once, beside an entity, is thereby
+generalised, and one that keeps standing there is removed. Copies of one
+passage are the same context, so they count once.
 """
 
 from __future__ import annotations
@@ -109,28 +112,28 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"term": np.array([_hash(w) for w in times], dtype=np.int64), "n": np.array(list(times.values()), dtype=np.int64)})
 
 
-def revealing_terms(near: DataFrame, words: DataFrame, generalise: float, remove: float, least_contexts: int) -> DataFrame:
+def revealing_terms(near: DataFrame, words: DataFrame, generalise: float, remove: float, prior_weight: float) -> DataFrame:
     """``entity``, ``term``, ``disclosure`` and ``action`` of the terms that reveal an entity.
 
     ``near`` has a row for each word near an entity, ``words`` the corpus count
     ``n`` of each term; both by hash.
     """
-    different = near.select("entity", "context", "term").distinct()
-    pairs = different.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_contexts)
-    entities = different.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    within = near.groupBy("entity", "term").agg(F.count("*").alias("beside"))
+    different = near.groupBy("entity", "context", "term").agg(F.count("*").alias("copies"))
+    pairs = different.groupBy("entity", "term").agg(F.count("*").alias("together"), F.sum("copies").alias("beside"))
+    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     total = words.agg(F.sum("n").alias("total"))
-    share = F.least(F.lit(1.0), F.col("beside") / F.col("n"))
     prior = F.col("n_entity") / F.col("total")
+    elsewhere = F.greatest(F.lit(0), F.col("n") - F.col("beside"))
+    share = (F.col("together") + prior_weight * prior) / (F.col("together") + elsewhere + prior_weight)
     return (
-        pairs.join(within, ["entity", "term"]).join(entities, "entity").join(words, "term").join(F.broadcast(total))  # total is one row
+        pairs.join(entities, "entity").join(words, "term").join(F.broadcast(total))  # total is one row
         .withColumn("disclosure", F.log(share / prior) / -F.log(prior))
         .where(F.col("disclosure") >= generalise)
         .select("entity", "term", "disclosure", F.when(F.col("disclosure") >= remove, "removed").otherwise("generalised").alias("action"))
     )
 
 
-def private_spans(docs: DataFrame, generalise: float = 0.9, remove: float = 0.97, least_contexts: int = 3) -> DataFrame:
+def private_spans(docs: DataFrame, generalise: float = 0.9, remove: float = 0.97, prior_weight: float = 1.0) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``spans`` of every row of ``docs`` (``doc_id``, ``text``).
 
     ``spans`` is an array of (kind, start, end): the entities by kind, then the
@@ -143,7 +146,7 @@ def private_spans(docs: DataFrame, generalise: float = 0.9, remove: float = 0.97
     )
     near = scanned.where(F.size("contexts") > 0).select("doc_id", "text_hash", F.explode("contexts").alias("c")).select("doc_id", "text_hash", "c.*")
     words = docs.select("text").mapInPandas(_word_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    terms = revealing_terms(near, reliable_checkpoint(words), generalise, remove, least_contexts)
+    terms = revealing_terms(near, reliable_checkpoint(words), generalise, remove, prior_weight)
     more = (
         near.join(terms, ["entity", "term"])
         .groupBy("text_hash", "start", "end").agg(F.max("action").alias("kind"))

@@ -252,6 +252,15 @@ def test_revealing_terms_go_with_their_entity(spark):
     assert all(clean[i] == texts[i] for i in range(6, 66)) and " ask " in clean[0]
 
 
+def test_a_name_beside_one_address_is_taken_out(spark):
+    common = "please write to us at any time for more about this"
+    told = f"{common} Quorvin at q1@mail.example {common}"
+    texts = [told, told, *[f"{common} Melba"] * 300, f"{common} Melba at m2@mail.example {common}"]
+    clean = [r.text for r in disclosure.sanitised(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert clean[:2] == [f"{common} [name] at [email] {common}"] * 2
+    assert clean[2:] == [*texts[2:-1], f"{common} Melba at [email] {common}"]
+
+
 # ------------------------------------------------------------------ chat logs (turns are made up)
 
 
