@@ -19,11 +19,15 @@ from gridform.llm import (
     fertility,
     language_model,
     line_dedup,
+    neighbour_forest,
     piece_transducer,
     simhash,
     subword_classifier,
+    vector_codes,
+    whitening,
     word_pieces,
 )
+from gridform.session import reliable_checkpoint
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -129,6 +133,28 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *found.columns[1:])
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector, by cosine."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbour_forest.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as eight codebook entries, with its error and that of all vectors of its label."""
+    codes, books = vector_codes.coded(_table(spark, tables_dir, "embeddings"), ["label"])
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    # A table of its own, so that a label with most of the rows can be split in the join.
+    joined = codes.join(reliable_checkpoint(errors), F.col("label").eqNullSafe(F.col("of")))
+    digits = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    digest = F.sha2(F.lit(",".join(map(str, books.ravel().tolist()))), 256)
+    return joined.select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the first four principal components, scaled to variance 1."""
+    return whitening.whitened(_table(spark, tables_dir, "embeddings"), most=4)
+
+
 # ------------------------------------------------------------------ stages of the corpus pipeline
 
 
