@@ -113,6 +113,38 @@ def pit_laps(laps: DataFrame) -> DataFrame:
     )
 
 
+def pit_stops(laps: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Time each car spent in the pit lane at each stop of a race, in seconds.
+
+    A stop begins on the lap that enters the pits and ends on the car's next lap.
+    Without a pit-out time there, as when a car retires in the pits, its time is
+    null and the stop still counts. Only laps that touch the pit lane leave the
+    scan; they are dealt by car and race once, for both the removal of repeats
+    and the pairing.
+    """
+    races = calendar.where(~F.col("is_testing")).select("event_id")
+    touched = (
+        laps.where(F.col("pit_in_time_ms").isNotNull() | F.col("pit_out_time_ms").isNotNull())
+        .select("event_id", car_number("driver_number").alias("driver_number"), "lap_number", "pit_in_time_ms", "pit_out_time_ms")
+        .join(races, "event_id", "left_semi")
+        .repartition(*CAR_KEY)
+        .groupBy(*CAR_KEY, "lap_number")
+        .agg(F.max("pit_in_time_ms").alias("_in"), F.max("pit_out_time_ms").alias("_out"))
+    )
+    by_lap = Window.partitionBy(*CAR_KEY).orderBy("lap_number")
+    follows = F.lead("lap_number").over(by_lap) == F.col("lap_number") + 1
+    return (
+        touched.withColumn("_left", F.when(follows, F.lead("_out").over(by_lap)))
+        .where(F.col("_in").isNotNull())
+        .select(
+            *CAR_KEY,
+            F.row_number().over(by_lap).cast("int").alias("stop_no"),
+            "lap_number",
+            duration_seconds(F.col("_left") - F.col("_in")).alias("pit_lane_seconds"),
+        )
+    )
+
+
 def lap_stats(laps: DataFrame) -> DataFrame:
     """Fastest lap and minimum pit duration per car and event, in one aggregation.
 
@@ -212,12 +244,3 @@ def team_code_per_race(results: DataFrame, team_col: str = "team_name") -> DataF
     )
     return coded.unionByName(unknown)
 
-
-def union_seasons(tables: Sequence[DataFrame]) -> DataFrame:
-    """Append per-race or per-season tables by column name, keeping duplicates."""
-    out = None
-    for t in tables:
-        out = t if out is None else out.unionByName(t, allowMissingColumns=True)
-    if out is None:
-        raise ValueError("no tables to append")
-    return out

@@ -19,7 +19,9 @@ sits in one task. Rolling frames go through ``operators.ordering.rolling``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridform.functions import DNF_RULES, duration_seconds, is_dnf, is_finished, no_negative_zero, racecraft_score
@@ -204,6 +206,16 @@ def build_features(entries: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- leak-free features
 
 
+TEAM_FORM = ["recent_car_pace_delta_l5", "team_avg_pace_delta_l22", "overall_reliability_rate_l22"]
+
+
+def _track_form() -> Column:
+    """Mean finish at the circuit minus the mean finish anywhere, from sums and counts of earlier races."""
+    visits, races = F.col("_c_n"), F.col("_all_n")
+    apart = F.col("_c_sum") * races - F.col("_all_sum") * visits
+    return F.when((visits > 0) & (races > 0), _ratio(apart, visits * races))
+
+
 def leak_free_features(entries: DataFrame) -> DataFrame:
     """Form features that use only races before the current one.
 
@@ -251,10 +263,9 @@ def leak_free_features(entries: DataFrame) -> DataFrame:
         [Frame("_c_sum", "sum", "finish_position", -22, -1), Frame("_c_n", "count", "finish_position", -22, -1)],
     )
 
-    team_vals = ["recent_car_pace_delta_l5", "team_avg_pace_delta_l22", "overall_reliability_rate_l22"]
-    team = with_team_form(entries, keep_ordinal=True).select(*ENTRY_KEY, *TEAM_KEY, ORD, *team_vals)
+    team = with_team_form(entries, keep_ordinal=True).select(*ENTRY_KEY, *TEAM_KEY, ORD, *TEAM_FORM)
     first_in_race = team.groupBy("event_id", *TEAM_KEY).agg(F.min(ORD).alias("_first"))
-    lookup = team.select(*TEAM_KEY, F.col(ORD).alias("_prev_ord"), *[F.col(v).alias(f"_p_{v}") for v in team_vals])
+    lookup = team.select(*TEAM_KEY, F.col(ORD).alias("_prev_ord"), *[F.col(v).alias(f"_p_{v}") for v in TEAM_FORM])
     prev = first_in_race.withColumn("_prev_ord", F.col("_first") - 1).join(lookup, [*TEAM_KEY, "_prev_ord"], "left")
     e = e.join(prev.drop("_first", "_prev_ord"), ["event_id", *TEAM_KEY], "left")
 
@@ -263,19 +274,64 @@ def leak_free_features(entries: DataFrame) -> DataFrame:
         _ratio(F.col("_fin_sum5"), F.col("_fin_n5")).alias("avg_finish_l5"),
         F.coalesce(F.col("_dnf5"), F.lit(0)).cast("int").alias("recent_dnf_count_l5"),
         _ratio(F.col("_rc_sum22"), F.col("_rc_n22")).alias("avg_racecraft_l22"),
-        F.when(
-            (F.col("_c_n") > 0) & (F.col("_all_n") > 0),
-            _ratio(
-                F.col("_c_sum") * F.col("_all_n") - F.col("_all_sum") * F.col("_c_n"),
-                F.col("_c_n") * F.col("_all_n"),
-            ),
-        ).alias("track_specialization_l22"),
-        *[F.col(f"_p_{v}").alias(v) for v in team_vals],
+        _track_form().alias("track_specialization_l22"),
+        *[F.col(f"_p_{v}").alias(v) for v in TEAM_FORM],
         "qualifying_gap_to_pole",
         "grid_position",
     )
 
 
+def _state_before(entrants: DataFrame, history: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """``entrants`` with ``values`` of the last ``history`` row of the same keys in an earlier race; null without one.
+
+    Entrants stand in the window of their key as rows without a state, before
+    all rows of their own race, so they don't count for each other.
+    """
+    past = history.dropna(subset=list(keys)).select(
+        *keys, *RACE_ORDER, F.col("driver_number").alias("_car"), F.struct(*values).alias("_state")
+    )
+    waiting = entrants.select(*keys, *RACE_ORDER, F.struct("*").alias("_entrant"))
+    order = [*RACE_ORDER, F.col("_entrant").isNull(), "_car"]
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        past.unionByName(waiting, allowMissingColumns=True)
+        .withColumn("_last", F.last("_state", ignorenulls=True).over(earlier))
+        .where(F.col("_entrant").isNotNull())
+        .select("_entrant.*", *[F.col("_last")[v].alias(v) for v in values])
+    )
+
+
+def leak_free_entrants(entrants: DataFrame, entries: DataFrame) -> DataFrame:
+    """``leak_free_features`` of cars whose race has no result yet, without gap to pole and grid slot.
+
+    ``entrants`` has event_id, series_id, season, round_no, circuit_name,
+    driver_number and team_key; a null team is taken from the car's latest race.
+    What a race leaves behind, its own row included, is what the next race may
+    know. So each entrant takes the form that its driver, the driver at this
+    circuit, and its team had after their latest earlier race. Only drivers and
+    teams with an entrant are computed.
+    """
+    raced = entries.join(entrants.select(*DRIVER_KEY).distinct(), DRIVER_KEY, "left_semi")
+    finished = {"_all_sum": F.coalesce("finish_position", F.lit(0)), "_all_n": F.col("finish_position").isNotNull().cast("int")}
+    own = running_totals(with_driver_form(raced), RACE_ORDER, finished, keys=DRIVER_KEY, inclusive=True, strategy=_strategy(entries))
+    visits = [Frame("_c_sum", "sum", "finish_position", -21), Frame("_c_n", "count", "finish_position", -21)]
+    own = _roll(own, CIRCUIT_KEY, RACE_ORDER, visits).withColumnRenamed("team_key", "_last_team")
+    form = ["avg_finish_l5", "recent_dnf_count_l5", "avg_racecraft_l22"]
+    known = _state_before(entrants, own, DRIVER_KEY, [*form, "_all_sum", "_all_n", "_last_team"])
+    known = _state_before(known, own, CIRCUIT_KEY, ["_c_sum", "_c_n"])
+    known = known.withColumn("team_key", F.coalesce("team_key", "_last_team"))
+    teams = with_team_form(entries.join(known.select(*TEAM_KEY).distinct(), TEAM_KEY, "left_semi"))
+    known = _state_before(known, teams, TEAM_KEY, TEAM_FORM)
+    return known.select(
+        *ENTRY_KEY,
+        "avg_finish_l5",
+        F.coalesce("recent_dnf_count_l5", F.lit(0)).alias("recent_dnf_count_l5"),
+        "avg_racecraft_l22",
+        _track_form().alias("track_specialization_l22"),
+        *TEAM_FORM,
+    )
+
+
 # ---------------------------------------------------------------- serving-time history
 
 

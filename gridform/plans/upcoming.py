@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridform.functions import latest_time_seconds, race_id
-from gridform.operators import serving
+from gridform.operators import form, serving
 from gridform.operators.dataset import MODEL_INPUTS
 from gridform.operators.feeds import conform_columns, normalize_qualifying
 
@@ -61,34 +61,53 @@ def entrant_features(
     ``features`` are stored entries with their form features; ``vocabulary``
     maps training circuits to slots.
     """
-    grid = conform_columns(grid, serving.UPCOMING_COLUMNS)
-    entrants = serving.distinct_entrants(grid)
-    pole = grid.groupBy("event_id").agg(F.min("qualifying_time").alias("_pole"))
-    chosen = entrants.join(pole, "event_id", "left").select(
-        *entrants.columns,
-        (F.col("qualifying_time") - F.col("_pole") + F.lit(0.0)).alias("qualifying_gap_to_pole"),
-    )
+    chosen = _entrants(grid)
     targets = serving.with_targets(chosen, calendar)
     history = serving.asof_history_features(targets, features, dnf_rule=dnf_rule)
-    circuits = serving.place_circuits(entrants, vocabulary).select("event_id", "circuit_name", "circuit_slot")
+    return _placed(chosen, history, vocabulary)
+
+
+def _entrants(grid: DataFrame) -> DataFrame:
+    """One row per car of each upcoming race with its gap to the fastest time of any row."""
+    grid = conform_columns(grid, serving.UPCOMING_COLUMNS)
+    pole = grid.groupBy("event_id").agg(F.min("qualifying_time").alias("_pole"))
+    gap = F.col("qualifying_time") - F.col("_pole") + F.lit(0.0)
+    return serving.distinct_entrants(grid).join(pole, "event_id", "left").withColumn("qualifying_gap_to_pole", gap).drop("_pole")
+
+
+def _placed(chosen: DataFrame, history: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Entrants with their history features and their circuit's place in the vocabulary."""
+    circuits = serving.place_circuits(chosen, vocabulary).select("event_id", "circuit_name", "circuit_slot")
     return (
         chosen.join(history, serving.ENTRANT_KEY, "left")
         .join(circuits, ["event_id", "circuit_name"], "left")
-        .select(
-            "event_id",
-            "driver_id",
-            "avg_finish_l5",
-            "recent_dnf_count_l5",
-            "avg_racecraft_l22",
-            "track_specialization_l22",
-            "recent_car_pace_delta_l5",
-            "team_avg_pace_delta_l22",
-            "overall_reliability_rate_l22",
-            "qualifying_gap_to_pole",
-            "grid_position",
-            "circuit_slot",
-        )
+        .select(*ENTRANT_COLUMNS)
+    )
+
+
+def leak_free_entrants(
+    grid: DataFrame, calendar: DataFrame, quali: DataFrame, entries: DataFrame, vocabulary: DataFrame
+) -> DataFrame:
+    """One row per upcoming entrant with the very features that a podium model is trained on, before imputation.
+
+    A car's team is that of its qualifying row for the race. Without one it is
+    the team of its latest race.
+    """
+    chosen = _entrants(grid)
+    teams = normalize_qualifying(quali).select(
+        "event_id", "driver_id", F.coalesce("constructor_id", "constructor").alias("team_key")
+    )
+    entrants = serving.with_targets(chosen, calendar).join(teams, serving.ENTRANT_KEY, "left").select(
+        "event_id",
+        "series_id",
+        F.col("t_season").alias("season"),
+        F.col("t_round").alias("round_no"),
+        "circuit_name",
+        F.col("driver_id").alias("driver_number"),
+        "team_key",
     )
+    history = form.leak_free_entrants(entrants, entries).withColumnRenamed("driver_number", "driver_id")
+    return _placed(chosen, history, vocabulary)
 
 
 def prediction_input(

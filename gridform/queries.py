@@ -8,6 +8,8 @@ checkpoints) in a fresh folder per run.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from gridform.functions import (
     race_id_season,
 )
 from gridform.operators import dataset as ds
-from gridform.operators import feeds, form, metrics, serving
+from gridform.operators import drift, feeds, form, metrics, serving
+from gridform.plans import backtest as backtest_plan
 from gridform.plans import dataset as dataset_plan
 from gridform.plans import model as model_plan
 from gridform.plans import entries as entries_plan
@@ -131,6 +134,12 @@ def min_pit_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.min_pit_duration(Tables(spark, tables_dir).lap_times)
 
 
+def pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time in the pit lane at each stop of each car in each race."""
+    t = Tables(spark, tables_dir)
+    return feeds.pit_stops(t.lap_times, t.race_calendar)
+
+
 def join_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race results with the same car's grid position and best qualifying time."""
     t = Tables(spark, tables_dir)
@@ -188,8 +197,7 @@ def union_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every race result row of non-test events, repeats kept, with season and round.
 
     The landed results table already holds all seasons, so the append is one
-    multi-season scan joined to the calendar; ``operators.feeds.union_seasons``
-    appends separately landed tables by column name.
+    multi-season scan joined to the calendar.
     """
     t = Tables(spark, tables_dir)
     cal = t.race_calendar.where(~F.col("is_testing")).select("event_id", "season", "round_no")
@@ -329,6 +337,13 @@ def leak_free_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return form.leak_free_features(_entries(spark, tables_dir))
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model input has moved in a season from all earlier seasons."""
+    entries = _entries(spark, tables_dir)
+    rows = form.leak_free_features(entries).join(entries.select(*ENTRY_KEY, "season"), ENTRY_KEY)
+    return drift.feature_drift(rows, ds.MODEL_INPUTS)
+
+
 def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving-time history features for every past entry."""
     feats = form.build_features(_entries(spark, tables_dir))
@@ -558,23 +573,33 @@ def driver_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ model
 
+
+@dataclass(frozen=True)
+class Training:
+    """How the podium model is trained: split offsets in time order and boosted-tree settings."""
+
+    train_end: float = 1200
+    val_end: float = 1550
+    trees: model_plan.BoostSettings = model_plan.FINAL_SETTINGS
+
+
 # Fitted podium models of this process, keyed by session and a digest of the
 # training table, so that the jobs below share a fit only while the data are the same.
 _FITTED: dict[tuple, dict] = {}
 
 
-def _fitted(spark: SparkSession, tables_dir: str, leak_free: bool) -> dict:
+def _fitted(spark: SparkSession, tables_dir: str, leak_free: bool, settings: Training = Training()) -> dict:
     entries = _entries(spark, tables_dir)
-    prepared = dataset_plan.prepare_dataset(entries, leak_free=leak_free)
+    prepared = dataset_plan.prepare_dataset(entries, settings.train_end, settings.val_end, leak_free=leak_free)
     table = reliable_checkpoint(prepared.table)
     digest = table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
-    key = (spark.sparkContext.applicationId, leak_free, tuple(digest), tuple(prepared.circuits))
+    key = (spark.sparkContext.applicationId, leak_free, settings, tuple(digest), tuple(prepared.circuits))
     if key not in _FITTED:
-        model = model_plan.fit_podium_model(ds.union_train_val(table), prepared.circuits)
+        model = model_plan.fit_podium_model(ds.union_train_val(table), prepared.circuits, settings.trees)
         path = new_run_dir(spark, "podium-model")
         model_plan.save_model(model, path)
         _FITTED[key] = {"model": model, "path": path}
-    return {"entries": entries, "table": table, "vocabulary": prepared.vocabulary, **_FITTED[key]}
+    return {"entries": entries, "table": table, "vocabulary": prepared.vocabulary, "circuits": prepared.circuits, **_FITTED[key]}
 
 
 def _test_rows(fit: dict) -> DataFrame:
@@ -605,22 +630,22 @@ def tune_hyperparameters(
     )
 
 
-def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_classifier(spark: SparkSession, tables_dir: str, settings: Training = Training()) -> DataFrame:
     """Final podium classifier fitted on train plus validation; test-row probabilities."""
-    fit = _fitted(spark, tables_dir, leak_free=False)
+    fit = _fitted(spark, tables_dir, leak_free=False, settings=settings)
     return model_plan.score(fit["model"], _test_rows(fit)).select(*ENTRY_KEY, "podium_probability")
 
 
-def score_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_probability(spark: SparkSession, tables_dir: str, settings: Training = Training()) -> DataFrame:
     """Probabilities of the stored classifier for the test rows."""
-    fit = _fitted(spark, tables_dir, leak_free=False)
+    fit = _fitted(spark, tables_dir, leak_free=False, settings=settings)
     model = model_plan.load_model(fit["path"])
     return model_plan.score(model, _test_rows(fit)).select(*ENTRY_KEY, "podium_probability")
 
 
-def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, tables_dir: str, settings: Training = Training()) -> DataFrame:
     """Scores of the fitted model before and after a save and reload."""
-    fit = _fitted(spark, tables_dir, leak_free=False)
+    fit = _fitted(spark, tables_dir, leak_free=False, settings=settings)
     rows = _test_rows(fit)
     before = model_plan.score(fit["model"], rows, out="p_before").select(*ENTRY_KEY, "p_before")
     path = new_run_dir(spark, "podium-model-copy")
@@ -629,9 +654,9 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return before.join(after, ENTRY_KEY)
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, tables_dir: str, settings: Training = Training()) -> DataFrame:
     """Fit on leak-free features, store the model, write test predictions and their metrics."""
-    fit = _fitted(spark, tables_dir, leak_free=True)
+    fit = _fitted(spark, tables_dir, leak_free=True, settings=settings)
     model = model_plan.load_model(fit["path"])
     scored = model_plan.score(model, _test_rows(fit), out="predicted_podium_prob")
     meta = fit["entries"].select(*ENTRY_KEY, "driver", "constructor", "race_id", "finish_position")
@@ -645,26 +670,38 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def predict_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_winners(spark: SparkSession, tables_dir: str, settings: Training = Training()) -> DataFrame:
     """Score every upcoming entrant with the stored model and select likely podium finishers."""
-    fit = _fitted(spark, tables_dir, leak_free=True)
+    grid = _upcoming_grid(spark, tables_dir)
+    fit = _fitted(spark, tables_dir, leak_free=True, settings=settings)
     t = Tables(spark, tables_dir)
     model = model_plan.load_model(fit["path"])
-    entries = fit["entries"]
-    history = entries.join(form.leak_free_features(entries).drop("grid_position", "qualifying_gap_to_pole"), ENTRY_KEY)
-    inputs = upcoming_plan.prediction_input(
-        t.upcoming_grid, t.race_calendar, history, fit["vocabulary"], dnf_rule="not_finished"
-    )
-    scored = model_plan.score(model, inputs)
-    chosen = serving.select_winners(scored)
-    names = serving.driver_names(
-        serving.distinct_entrants(t.upcoming_grid), t.race_calendar, t.car_roster
-    )
+    rows = upcoming_plan.leak_free_entrants(grid, t.race_calendar, t.quali_results, fit["entries"], fit["vocabulary"])
+    inputs = serving.median_impute(rows, ds.MODEL_INPUTS, by="event_id")
+    chosen = serving.select_winners(model_plan.score(model, inputs))
+    names = serving.driver_names(serving.distinct_entrants(grid), t.race_calendar, t.car_roster)
     out = new_run_dir(spark, "predictions")
-    table = chosen.join(names, serving.ENTRANT_KEY, "left")
-    table.write.mode("overwrite").parquet(f"{out}/all_entrants")
+    chosen.join(names, serving.ENTRANT_KEY, "left").write.mode("overwrite").parquet(f"{out}/all_entrants")
     written = spark.read.parquet(f"{out}/all_entrants")
-    serving.prediction_report(written.drop("code"), written.select(*serving.ENTRANT_KEY, "code")).write.mode("overwrite").parquet(
-        f"{out}/report"
-    )
+    report = serving.prediction_report(written.drop("code"), written.select(*serving.ENTRANT_KEY, "code"))
+    report.write.mode("overwrite").parquet(f"{out}/report")
     return written.select("event_id", "driver_id", "code", "grid_position", "podium_probability", "selected")
+
+
+def season_backtest(
+    spark: SparkSession, tables_dir: str, trees: model_plan.BoostSettings = model_plan.FINAL_SETTINGS
+) -> DataFrame:
+    """Top-3 podium accuracy of each season under a model fitted on all seasons before it."""
+    return backtest_plan.season_backtest(_entries(spark, tables_dir), trees)
+
+
+def podium_calibration(spark: SparkSession, tables_dir: str, settings: Training = Training()) -> DataFrame:
+    """Observed podium share per band of predicted probability on the test rows."""
+    fit = _fitted(spark, tables_dir, leak_free=True, settings=settings)
+    return metrics.calibration(model_plan.score(model_plan.load_model(fit["path"]), _test_rows(fit)))
+
+
+def feature_importance(spark: SparkSession, tables_dir: str, settings: Training = Training()) -> DataFrame:
+    """Share of each model input in the gain of the fitted trees."""
+    fit = _fitted(spark, tables_dir, leak_free=True, settings=settings)
+    return model_plan.feature_importance(spark, fit["path"], fit["circuits"])

@@ -37,7 +37,7 @@ def _blocks() -> dict[str, str]:
     }
 
 
-BLOCKS = ("entries", "features", "split", "vocab", "upcoming")
+BLOCKS = ("entries", "features", "leak_free", "split", "vocab", "upcoming")
 
 
 def compose(body: str) -> str:
