@@ -23,11 +23,15 @@ GRID_HEADERS = {
 
 
 def files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """The CSV files below ``paths`` by their first line; the files are typed by hand, so small and few."""
+    """The CSV files below ``paths`` by their first line; they are typed by hand, so small and few. An empty one raises."""
     whole = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     first = F.regexp_extract(F.decode("content", "UTF-8"), r"^\x{FEFF}?([^\r\n]*)", 1)
     by_header = whole.groupBy(first.alias("header")).agg(F.collect_list("path").alias("files"))
-    return {r["header"]: r["files"] for r in by_header.collect()}
+    found = {r["header"]: r["files"] for r in by_header.collect()}
+    listed = len(whole.inputFiles())  # scans pass over files without content
+    if listed > sum(map(len, found.values())):
+        raise ValueError(f"an empty file lacks required column(s): {', '.join(GRID_HEADERS.values())}")
+    return found
 
 
 def read_grid_files(spark: SparkSession, paths: list[str]) -> DataFrame:
