@@ -1,10 +1,7 @@
 """Operators over the raw timing feeds: normalise, aggregate laps, join, number teams.
 
-Feed rows arrive with exact repeats. Repeats are removed with ``distinct()``
-over the projected columns, which Spark plans as a hash aggregation with a
-partial (map-side) step, so even a large group of copies collapses before the
-shuffle. Rows equal in ``(event_id, driver_number)`` are copies, so the
-result has one row per car and event.
+Feed rows arrive with exact repeats. Rows equal in event and car are copies, so
+one shuffle on that key removes them and prepares the joins between sessions.
 Lap rows are never deduplicated: their aggregates (minimums) do not change
 under repeats, so laps are aggregated straight to one row per car and event
 before anything joins them.
@@ -24,8 +21,13 @@ CAR_KEY = ["event_id", "driver_number"]
 
 
 def distinct_cars(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct feed rows over ``columns`` (one row per car and event, as repeats are copies)."""
-    return feed.select(*columns).distinct()
+    """Distinct feed rows over ``columns`` (one row per car and event, as repeats are copies), with ``driver_id``.
+
+    Rows are dealt by event and car, which serves the removal of repeats and any
+    later join of sessions on that key.
+    """
+    named = feed.select(*columns, car_number("driver_number").alias("driver_id"))
+    return named.repartition("event_id", "driver_id").distinct()
 
 
 def parse_session_times(quali: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def normalize_qualifying(quali: DataFrame) -> DataFrame:
     q = parse_session_times(distinct_cars(quali, cols))
     return q.select(
         "event_id",
-        car_number("driver_number").alias("driver_id"),
+        "driver_id",
         F.col("abbreviation").alias("driver"),
         F.col("team_name").alias("constructor"),
         F.col("team_id").alias("constructor_id"),
@@ -61,7 +63,7 @@ def normalize_results(results: DataFrame) -> DataFrame:
     cols = ["event_id", "driver_number", "abbreviation", "team_name", "team_id", "position", "status"]
     return distinct_cars(results, cols).select(
         "event_id",
-        car_number("driver_number").alias("driver_id"),
+        "driver_id",
         F.col("abbreviation").alias("driver"),
         F.col("team_name").alias("constructor"),
         F.col("team_id").alias("constructor_id"),

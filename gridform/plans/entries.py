@@ -1,15 +1,16 @@
 """Build the entries table: one row per car per race, from calendar, sessions and laps.
 
-Plan shape: the three car-level inputs (results, qualifying, lap aggregates)
-are each reduced to one row per ``(event_id, driver_id)`` by a partial
-aggregation that hash-partitions on exactly that key, so the two left joins
-between them need no further shuffle. The race dimension (complete, non-test
-events) joins last on ``event_id``; adaptive execution broadcasts it when it
-is small. Lap rows, the largest input, are aggregated before any join.
+Plan shape: the session tables are first cut down to the races wanted, by a semi
+join to the calendar that Spark broadcasts while the calendar is small. Laps, the
+largest input, are then aggregated to one row per event and car. Results and
+qualifying are shuffled once on that key, which serves the removal of repeats and
+the joins between the three.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ def race_dimension(calendar: DataFrame, results: DataFrame, quali: DataFrame) ->
     )
 
 
+def sessions_of(events: DataFrame, session: DataFrame) -> DataFrame:
+    """The rows of a session table that belong to ``events``."""
+    return session.join(events.select("event_id"), "event_id", "left_semi")
+
+
 def assemble_entries(
     calendar: DataFrame, quali: DataFrame, results: DataFrame, laps: DataFrame
 ) -> DataFrame:
@@ -46,9 +52,17 @@ def assemble_entries(
     row. Cars are matched by event and car number, never by driver code.
     ``team_key`` is the feed's team id, or the team name where it is null.
     """
+    events = calendar.where(~F.col("is_testing"))
+    return join_sessions(
+        events, sessions_of(events, quali), sessions_of(events, results), lap_stats(sessions_of(events, laps))
+    )
+
+
+def join_sessions(calendar: DataFrame, quali: DataFrame, results: DataFrame, stats: DataFrame) -> DataFrame:
+    """Entries from the sessions of the calendar's events, with laps already reduced to one row per car and event."""
     res = normalize_results(results)
     q = normalize_qualifying(quali).select("event_id", "driver_id", "grid_position", "qualifying_ms")
-    stats = lap_stats(laps).select(
+    stats = stats.select(
         "event_id",
         F.col("driver_number").alias("driver_id"),
         "fastest_lap_ms",
@@ -92,6 +106,20 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENTRIES).parquet(path).select(*ENTRIES.fieldNames())
 
 
+def replace_seasons(fresh: DataFrame, path: str, seasons: Collection[int]) -> None:
+    """Replace the stored parts of ``seasons`` by the rows of ``fresh``, which has no other seasons.
+
+    Seasons with rows are staged and swapped in at commit, so a run that stops
+    leaves them as they were. A stored season that has no rows any more is then
+    overwritten with an empty part.
+    """
+    filled = {r["season"] for r in fresh.select("season").distinct().collect()}
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
+    old = read_entries(fresh.sparkSession, path).where(F.col("season").isin(set(seasons) - filled))
+    for row in old.select("season").distinct().collect():
+        fresh.drop("season").limit(0).write.mode("overwrite").parquet(f"{path}/season={row['season']}")
+
+
 def rebuild_seasons(
     spark: SparkSession,
     tables_dir: str,
@@ -99,23 +127,14 @@ def rebuild_seasons(
     first_season: int,
     last_season: int,
 ) -> DataFrame:
-    """Recompute the entries of a season range and replace only those seasons' partitions.
+    """Recompute the entries of a season range, replace only those seasons, and return the stored table.
 
-    Uses dynamic partition overwrite: the new partitions are staged and swapped
-    in at commit, so a run stopped midway leaves the stored table as it was,
-    and a rerun (once, twice, or after a stop) ends with the same table.
-    The season filter reaches the calendar scan, and the join to it prunes
-    the session rows of other seasons. Returns the stored table.
+    A rerun, also after a stop, ends with the same table.
     """
     t = Tables(spark, tables_dir)
     calendar = t.race_calendar.where(F.col("season").between(first_season, last_season))
     fresh = assemble_entries(calendar, t.quali_results, t.race_results, t.lap_times)
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season")
-        .parquet(entries_path)
-    )
+    replace_seasons(fresh, entries_path, range(first_season, last_season + 1))
     return read_entries(spark, entries_path)
 
 

@@ -32,6 +32,7 @@ from gridform.plans import entries as entries_plan
 from gridform.plans import upcoming as upcoming_plan
 from gridform.session import new_run_dir, reliable_checkpoint
 from gridform.sources.tables import SCHEMAS, Tables, season_scan as calendar_seasons
+from gridform.streaming import Landing, refresh_entries as refresh_stream
 
 ENTRY_KEY = ["event_id", "driver_number"]
 
@@ -223,14 +224,14 @@ def finish_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assemble one row per car per race and store it partitioned by season."""
     path = new_run_dir(spark, "entries")
-    entries_plan.store_entries(_entries(spark, tables_dir), path)
+    entries_plan.store_entries(entries_plan.entries_from_tables(spark, tables_dir), path)
     return entries_plan.read_entries(spark, path)
 
 
 def rebuild_seasons(spark: SparkSession, tables_dir: str, first_season: int = 2022, last_season: int = 2025) -> DataFrame:
     """Rebuild a season range of a stored entries table in place, twice, and return it."""
     path = new_run_dir(spark, "entries")
-    entries_plan.store_entries(_entries(spark, tables_dir), path)
+    entries_plan.store_entries(entries_plan.entries_from_tables(spark, tables_dir), path)
     entries_plan.rebuild_seasons(spark, tables_dir, path, first_season, last_season)
     stored = entries_plan.rebuild_seasons(spark, tables_dir, path, first_season, last_season)
     return stored.select(
@@ -238,6 +239,15 @@ def rebuild_seasons(spark: SparkSession, tables_dir: str, first_season: int = 20
     )
 
 
+def refresh_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries kept up to date by streams of results, qualifying and laps, once all their files are read."""
+    path = new_run_dir(spark, "entries")
+    folder = tables_dir.rstrip("/")
+    landing = Landing(*[f"{folder}/{name}.parquet" for name in ("race_results", "quali_results", "lap_times")])
+    refresh_stream(Tables(spark, tables_dir).race_calendar, landing, path).awaitTermination()
+    return entries_plan.read_entries(spark, path)
+
+
 def entries_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries written as headered CSV and read back with the declared schema."""
     path = new_run_dir(spark, "entries-csv")

@@ -1,5 +1,5 @@
 """Incremental refresh of the stored entries as late feed rows land."""
 
-from gridform.streaming.refresh import refresh_entries, rebuild_entries_for_seasons, touched_seasons
+from gridform.streaming.refresh import Landing, refresh_entries
 
-__all__ = ["refresh_entries", "rebuild_entries_for_seasons", "touched_seasons"]
+__all__ = ["Landing", "refresh_entries"]
