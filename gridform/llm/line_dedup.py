@@ -18,8 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridform.llm.texts import per_text, without_spans
+from gridform.llm.texts import hide_columns, per_text, without_spans
+from gridform.session import reliable_checkpoint
 
+#: Digests with more than one in so many of all repeats are looked up by broadcast; there are fewer than this.
+FREQUENT = 20_000
 BREAK = re.compile(r"(?:\n|(?<=[.!?]) )[ \n]*+")
 
 
@@ -63,10 +66,10 @@ def repeated_units(docs: DataFrame, least_words: int = 10) -> DataFrame:
     digests = per_text("units array<struct<high: long, low: long, start: int, end: int>>", lambda: lambda texts: [(unit_digests(t, least_words),) for t in texts])
     units = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(digests(F.col("text"))["units"]).alias("u")).select("doc_id", "text_hash", "u.*")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start")
-    firsts = units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    firsts = reliable_checkpoint(units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1"))
     before = Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("end"), "first_doc_id").rowsBetween(Window.unboundedPreceding, -1)  # one text
     return (
-        units.join(firsts.drop("times"), ["high", "low"])
+        with_first(units, firsts)
         .where(~F.col("first").eqNullSafe(place))
         .select("doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
         .withColumn("reached", F.max("end").over(before))
@@ -76,6 +79,22 @@ def repeated_units(docs: DataFrame, least_words: int = 10) -> DataFrame:
     )
 
 
+def with_first(units: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The repeated ``units`` with the first occurrence of their digest.
+
+    A digest with more than one in ``FREQUENT`` of all repeats is looked up where
+    the units are read, which bounds that table. Its units then carry a key of
+    their own into the join, so that no task gathers them.
+    """
+    total = firsts.agg(F.sum("times")).first()[0] or 0
+    often = firsts.where(F.col("times") * FREQUENT > total).select("high", "low", F.col("first").alias("known"))
+    seldom = firsts.where(F.col("times") * FREQUENT <= total).select(F.col("high").alias("key"), F.col("low").alias("rest"), "first")
+    looked_up = units.join(F.broadcast(often), ["high", "low"], "left")
+    scattered = F.xxhash64("doc_id", "text_hash", "start", "end")
+    keyed = looked_up.withColumn("key", F.when(F.col("known").isNull(), F.col("high")).otherwise(scattered)).withColumn("rest", F.when(F.col("known").isNull(), F.col("low")))
+    return keyed.join(seldom, ["key", "rest"], "left").withColumn("first", F.coalesce("known", "first")).where("first IS NOT NULL")
+
+
 def without_repeats(docs: DataFrame, least_words: int = 10) -> DataFrame:
     """``docs`` with repeated units taken out of ``text`` and one more column, ``removed``.
 
@@ -91,7 +110,8 @@ def without_repeats(docs: DataFrame, least_words: int = 10) -> DataFrame:
 
     found = repeated_units(docs, least_words).withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
     none = F.array().cast(found.schema["removed"].dataType)
-    own = docs.drop("removed")
+    rest = docs.drop("removed")
+    own = hide_columns(rest, ["doc_id", "text"])
     same = own["doc_id"].eqNullSafe(found["_doc_id"]) & (F.xxhash64(own["text"]) == found["_text_hash"])
     joined = own.join(found, same, "left").withColumn("text", cut("text", "removed"))
-    return joined.withColumn("removed", F.coalesce("removed", none)).select(*own.columns, "removed")
+    return joined.withColumn("removed", F.coalesce("removed", none)).select(*own.columns, "removed").toDF(*rest.columns, "removed")
