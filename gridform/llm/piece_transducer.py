@@ -9,8 +9,14 @@ The vocabulary compiles to a weighted transducer from characters to piece ids:
 
 A text is composed with it: all arcs from all characters are found together,
 one trie step at a time. The encoding is the path of least total weight (sum
-along a path, minimum over paths). No piece used here runs on past a space or
-a line break, so texts are cut there and each different part is solved once.
+along a path, minimum over paths). Apart from pieces for runs of spaces, no
+piece used here runs on past a space or a line break. So texts are cut before
+each run of spaces and at line breaks, and each different part is solved once.
+
+The scores of a vocabulary that was made by merging pairs are the order of its
+merges. There a state also remembers its last piece, and an arc may only follow
+where no merge would have joined or split the two pieces earlier
+(``MergeOrder``). That leaves one path, the one that merging in order gives.
 
 Decoding joins the pieces' bytes. Any text comes back exactly: a space mark
 that stands in a text itself is spelled in bytes.
@@ -23,6 +29,7 @@ import re
 import numpy as np
 import sentencepiece
 from pyspark.sql import Column
+from sentencepiece import sentencepiece_model_pb2
 
 from gridform.llm.texts import WordTable, chunks, per_text
 
@@ -31,7 +38,72 @@ MARK = "▁"
 FALLBACK = 10.0
 #: Parts solved together hold so many bytes.
 BLOCK_BYTES = 200_000
-PART = re.compile(rb"[ \n][^ \n]*")
+PART = re.compile(rb"(?: +|\n)[^ \n]*")
+
+
+class MergeOrder:
+    """Which pieces may stand side by side in a vocabulary that merges pairs in the order of their ranks.
+
+    Every piece of more than one character came from a last merge of two others.
+    Two pieces are neighbours in an encoding if, while both grew, no merge across
+    their border was due before the merges that formed them. Of merges with
+    equal rank the leftmost is due first.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[int, float]]):
+        """``pieces`` has the id and rank of each piece; those that no text's merging ends with are left out."""
+        size = max((i for i, _ in pieces.values()), default=0) + 1
+        self.size = size
+        self.formed = np.full(size, -1.0)  # characters were there from the start
+        self.left, self.right = np.zeros((2, size), dtype=np.int64)
+        self.reached = set()
+        joins = {}
+        for piece, (i, rank) in sorted(pieces.items(), key=lambda p: len(p[0])):
+            last = self._last_merge(piece, pieces) if len(piece) > 1 else ()
+            if last is None:
+                continue
+            self.reached.add(piece)
+            if last:
+                self.formed[i], self.left[i], self.right[i] = rank, *[pieces[p][0] for p in last]
+            for cut in range(1, len(piece)):
+                halves = piece[:cut], piece[cut:]
+                if halves[0] in self.reached and halves[1] in self.reached:
+                    joins[pieces[halves[0]][0] * size + pieces[halves[1]][0]] = rank
+        keys = np.array(sorted(joins), dtype=np.int64)
+        self.joins = np.append(keys, 2**62)
+        self.ranks = np.append([joins[k] for k in keys.tolist()], np.inf)
+
+    @staticmethod
+    def _last_merge(piece: str, pieces: dict[str, tuple[int, float]]) -> tuple[str, str] | None:
+        """The two pieces that merging leaves before it ends with ``piece``; None if it ends otherwise."""
+        parts = list(piece)
+        while True:
+            due = [(pieces[a + b][1], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in pieces]
+            if not due:
+                return None
+            if len(parts) == 2:
+                return parts[0], parts[1]
+            at = min(due)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    def neighbours(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether each ``second`` piece may follow its ``first``; -1 stands for anything that never merges."""
+        allowed = np.ones(len(first), dtype=bool)
+        rows = np.flatnonzero((first >= 0) & (second >= 0))
+        a, b = first[rows], second[rows]
+        a_until, b_until = np.full((2, len(rows)), np.inf)
+        while len(rows):  # back in time from the whole pieces to the characters at the border
+            key = a * self.size + b
+            at = np.searchsorted(self.joins, key)
+            due = np.where(self.joins[at] == key, self.ranks[at], np.inf)
+            crossed = (due < a_until) & (due <= b_until)
+            allowed[rows[crossed]] = False
+            more = ~crossed & ((self.formed[a] >= 0) | (self.formed[b] >= 0))
+            rows, a, b, a_until, b_until = (x[more] for x in (rows, a, b, a_until, b_until))
+            undo = self.formed[b] >= self.formed[a]  # the second was formed later
+            a_until, b_until = np.where(undo, a_until, self.formed[a]), np.where(undo, self.formed[b], b_until)
+            a, b = np.where(undo, a, self.right[a]), np.where(undo, self.left[b], b)
+        return allowed
 
 
 class PieceTransducer:
@@ -45,10 +117,12 @@ class PieceTransducer:
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
                 self.spelled[i] = bytes([i - self.bytes_from])
-            elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i) or MARK in piece[1:] or "\n" in piece):
+            elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i) or MARK in piece.lstrip(MARK) or "\n" in piece):
                 self.spelled[i] = piece.replace(MARK, " ").encode("utf-8")
                 normal[piece] = i, -processor.get_score(i)
-        self._compile(normal)
+        proto = sentencepiece_model_pb2.ModelProto.FromString(model)
+        self.order = MergeOrder(normal) if proto.trainer_spec.model_type == proto.trainer_spec.BPE else None
+        self._compile({p: end for p, end in normal.items() if self.order is None or p in self.order.reached})
 
     def _compile(self, pieces: dict[str, tuple[int, float]]) -> None:
         """The trie as a sorted list of (node, character) keys, and the piece that ends at each node."""
@@ -67,16 +141,22 @@ class PieceTransducer:
             self.piece[node], self.weight[node] = i, weight
         self.fallback = max((w for _, w in pieces.values()), default=0.0) + FALLBACK
 
+    def _step(self, node: np.ndarray, char: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether the trie goes on from each node with its character, and the next node (else 0)."""
+        key = node << 21 | char
+        at = np.searchsorted(self.keys, key)
+        live = self.keys[at] == key
+        return live, np.where(live, self.children[at], 0)
+
     def _arcs(self, chars: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
         """(start, length, piece, weight) of every piece and fallback arc; ``room`` is the characters left in the part."""
         start = np.arange(len(chars))
-        found = [(start, np.ones_like(start), np.full_like(start, -1), np.full(len(chars), self.fallback))]
+        lone = start if self.order is None else start[self._step(np.zeros_like(chars), chars)[1] == 0]
+        found = [(lone, np.ones_like(lone), np.full_like(lone, -1), np.full(len(lone), self.fallback))]
         node, length = np.zeros_like(start), 0
         while len(start):
-            key = node << 21 | chars[start + length]
-            at = np.searchsorted(self.keys, key)
-            live = self.keys[at] == key
-            start, node, length = start[live], self.children[at[live]], length + 1
+            live, node = self._step(node, chars[start + length])
+            start, node, length = start[live], node[live], length + 1
             done = self.piece[node] >= 0
             found.append((start[done], np.full(int(done.sum()), length), self.piece[node[done]], self.weight[node[done]]))
             more = room[start] > length
@@ -86,7 +166,7 @@ class PieceTransducer:
     def encode_parts(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of the least path through each part, one after the other, and their number by part.
 
-        A part starts with the space or line break that cuts it off; other
+        A part starts with the spaces or the line break that cut it off; other
         spaces don't occur in it.
         """
         if not parts:
@@ -110,6 +190,9 @@ class PieceTransducer:
         opens = np.concatenate([[True], end[1:] != end[:-1]])
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             total = best[state[low:high]] + weight[low:high]
+            if self.order:
+                last = np.where(depth[low:high] == (end - state)[low:high], -1, piece[arc[state[low:high]]])
+                total[~self.order.neighbours(last, piece[low:high])] = np.inf
             groups = np.flatnonzero(opens[low:high])
             least = np.minimum.reduceat(total, groups)
             hit = np.flatnonzero(total == np.repeat(least, np.diff(np.append(groups, high - low))))
@@ -173,8 +256,9 @@ def encoded(text: Column, model: bytes) -> Column:
     texts have no pieces.
     """
 
+    transducer = PieceTransducer(model)
+
     def prepare():
-        transducer = PieceTransducer(model)
         encode = transducer.encoder()
         return lambda texts: [(ids, transducer.decode(ids.tolist()) == (t or "")) for t, ids in zip(texts, encode(texts), strict=True)]
 
