@@ -54,6 +54,12 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or "0") < 256
+
+
 def _is_card(text: str) -> bool:
     """16 to 19 digits whose weighted sum ends in 0 (Luhn)."""
     digits = [int(c) for c in reversed(_digits(text))]
@@ -66,7 +72,7 @@ def protected_spans(text: str) -> list[tuple[str, int, int]]:
     if "@" in text:
         found += [("email", *m.span()) for m in EMAIL.finditer(text) if m[1]]
     if re.search("[0-9]", text):
-        found += [("ip", *m.span()) for m in IP.finditer(text) if m[2] and all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.groups())]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if m[2] and all(map(_is_byte, m.groups()))]
         found += [("card", *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 16 and _is_card(m[0])]
         if "+" in text:
             found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
@@ -152,7 +158,8 @@ def private_spans(docs: DataFrame, generalise: float = 0.9, remove: float = 0.97
         .groupBy("text_hash", "start", "end").agg(F.max("action").alias("kind"))
         .groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("more"))
     )
-    return scanned.join(more, "text_hash", "left").select(
+    # A table of its own, so that a text with very many copies can be split in the join.
+    return scanned.join(reliable_checkpoint(more), "text_hash", "left").select(
         "doc_id", "text_hash", F.concat("spans", F.coalesce("more", F.array().cast("array<struct<kind:string,start:int,end:int>>"))).alias("spans")
     )
 
@@ -185,7 +192,7 @@ def sanitised(docs: DataFrame, **thresholds) -> DataFrame:
     def redact(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([t if s is None or not len(s) else redacted(t, list(s)) for t, s in zip(texts, found, strict=True)], dtype=object)
 
-    joined = docs.withColumn("_text_hash", F.xxhash64("text")).join(spans.dropDuplicates(["_text_hash"]), "_text_hash", "left")
+    joined = docs.withColumn("_text_hash", F.xxhash64("text")).join(reliable_checkpoint(spans.dropDuplicates(["_text_hash"])), "_text_hash", "left")
     clean = joined.withColumn("text", redact("text", "_spans"))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))

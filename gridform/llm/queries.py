@@ -27,6 +27,7 @@ from gridform.llm import (
     whitening,
     word_pieces,
 )
+from gridform.llm.texts import hide_columns
 from gridform.session import reliable_checkpoint
 
 
@@ -160,7 +161,8 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return quality_verdicts(docs).where("fertility.kept").select(*docs.columns)
+    own = hide_columns(docs, ["text", "lang"])
+    return quality_verdicts(own).where("fertility.kept").select(*own.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -170,16 +172,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that don't repeat benchmark items in a word of twenty or more."""
-    found = decontaminate.contamination(docs, _table(spark, tables_dir, "benchmark"))
-    return found.where("NOT contamination.contaminated").select(*docs.columns)
+    own = hide_columns(docs, ["text"])
+    found = decontaminate.contamination(own, _table(spark, tables_dir, "benchmark"))
+    return found.where("NOT contamination.contaminated").select(*own.columns).toDF(*docs.columns)
 
 
 def sanitise_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data and the terms that reveal it taken out of their texts."""
-    return disclosure.sanitised(docs)
+    return disclosure.sanitised(hide_columns(docs, ["doc_id", "text", "n_chars"])).toDF(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents with the piece ids of their texts (``pieces``) and whether these decode exactly (``exact``)."""
+    """The documents with the piece ids of their texts (``pieces``) and whether these decode exactly (``exact``).
+
+    Columns that have these names already are replaced.
+    """
+    rest = docs.drop("pieces", "exact")
+    own = hide_columns(rest, ["text"])
     found = piece_transducer.encoded(F.col("text"), vocabulary("piece_bpe_32k.model"))
-    return docs.drop("pieces", "exact").withColumn("encoded", found).select(*[c for c in docs.columns if c not in ("pieces", "exact")], "encoded.*")
+    return own.withColumn("encoded", found).select(*own.columns, "encoded.*").toDF(*rest.columns, "pieces", "exact")

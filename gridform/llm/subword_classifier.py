@@ -89,7 +89,10 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epoch
 
 
 def trained(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> np.ndarray:
-    """The model fitted on up to ``most`` rows of ``labelled`` (``doc_id``, ``text``, ``label``)."""
+    """The model fitted on up to ``most`` rows of ``labelled`` (``doc_id``, ``text``, ``label``).
+
+    Without labelled rows it gives every text even odds.
+    """
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, examples, labels = WordTable(word_features), [], []
@@ -97,10 +100,11 @@ def trained(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> np.ndarray:
             labels += batch["label"].tolist()
             for part in chunks(batch["text"]):
                 examples += text_features(part, table)
-        yield pd.DataFrame({"weights": [fit(examples, np.array(labels, dtype=np.int64)).tobytes()]})
+        if labels:
+            yield pd.DataFrame({"weights": [fit(examples, np.array(labels, dtype=np.int64)).tobytes()]})
 
     fitted = labelled.select("text", "label").repartition(1).mapInPandas(learn, "weights binary").first()
-    return np.frombuffer(fitted["weights"], dtype=np.float32)
+    return np.frombuffer(fitted["weights"], dtype=np.float32) if fitted else np.zeros((1 << BUCKET_BITS) + 1, dtype=np.float32)
 
 
 def scores(text: Column, weights: np.ndarray) -> Column:

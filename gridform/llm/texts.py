@@ -7,6 +7,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,3 +123,8 @@ def without_spans(text: str, spans: Sequence[tuple[int, int, str]]) -> str:
         parts += [text[at:start], new]
         at = end
     return "".join([*parts, text[at:]])
+
+
+def hide_columns(docs: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """``docs`` with plain names for all columns but the ``needed`` ones, so that none clashes with an operator's own."""
+    return docs.toDF(*[c if c in needed else f"own_{i}" for i, c in enumerate(docs.columns)])

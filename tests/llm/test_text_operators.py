@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers.models import WordPiece
 
+from gridform.llm import queries
 from gridform.llm import attention, chat_events, decontaminate, disclosure, fertility, line_dedup, piece_transducer, simhash, subword_classifier, word_pieces
 from gridform.llm.components import components
 from gridform.llm.queries import chat_formatting, vocabulary
@@ -313,3 +314,70 @@ def test_classifier_learns_held_out_texts():
 
 def test_vocabulary_folder_is_named():
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_pieces_equal_the_library_with_runs_of_spaces():
+    model = vocabulary("piece_bpe_32k.model")
+    library, transducer = sentencepiece.SentencePieceProcessor(model_proto=model), piece_transducer.PieceTransducer(model)
+    rng = random.Random(12)
+    bits = ["the", "other", "  ", " " * 7, " " * 33, "\n", "é", "日本", "aaaa", "!!", "0", "'s", "\t", "🙂", " a", "ing"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(0, 40))) for _ in range(400)] + ["", " ", "\n", "   indented\n\n      text "]
+    for text, ids in zip(texts, transducer.encoder()(texts), strict=True):
+        assert ids.tolist() == library.encode(text)
+        assert transducer.decode(ids.tolist()) == text
+
+
+# ------------------------------------------------------------------ odd tables
+
+
+def test_numbers_of_any_length_are_no_address():
+    long = "1.2.3." + "0" * 5000
+    assert disclosure.protected_spans(f"{long} and {long}9999 and 010.0.0.255") == [
+        ("ip", 0, len(long)), ("ip", 2 * len(long) + 14, 2 * len(long) + 25)
+    ]
+
+
+def test_stages_keep_columns_whatever_their_names(spark, tmp_path):
+    """Made-up documents with columns named like the operators' own, and a made-up benchmark."""
+    names = ["fertility", "contamination", "contamination_0", "_text_hash", "_spans", "encoded", "removed_", "own_1"]
+    docs = spark.createDataFrame(
+        [(i, f"{filler(i, 60)} mail me at a{i}@b.example now", "en", 9, *"abcdefgh") for i in range(4)] + [(9, None, None, None, *[None] * 8)],
+        "doc_id long, text string, lang string, n_chars int, " + ", ".join(f"{n} string" for n in names),
+    )
+    spark.createDataFrame([("x", filler(1, 60))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (queries.keep_quality, queries.drop_near_duplicates, queries.drop_contaminated, queries.sanitise_private_data):
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        assert all(r[4:] == tuple("abcdefgh") for r in out.where("text IS NOT NULL").collect())
+    assert queries.drop_contaminated(spark, docs, str(tmp_path)).count() == 4
+    assert "[email]" in queries.sanitise_private_data(spark, docs, str(tmp_path)).where("doc_id = 1").first().text
+    assert queries.encode_pieces(spark, docs, str(tmp_path)).columns == [*docs.columns, "pieces", "exact"]
+    assert line_dedup.without_repeats(docs).columns == [*docs.columns, "removed"]
+
+
+JOBS = ["tokeniser_fertility", "repeated_lines", "simhash_groups", "word_piece_counts", "benchmark_contamination", "piece_encoding",
+        "quality_scores", "language_model_scores", "private_data", "nearest_vectors", "compressed_vectors", "whitened_vectors"]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_jobs_on_empty_tables(spark, sf001, tmp_path, job):
+    for name in ("documents", "benchmark", "labels", "embeddings"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert getattr(queries, job)(spark, str(tmp_path)).count() == 0
+
+
+def test_quality_without_labels_is_even(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {(r.score, r.predicted) for r in queries.quality_scores(spark, str(tmp_path)).collect()} == {(0.5, 0)}
+
+
+def test_frequent_units_are_found_like_others(spark, monkeypatch):
+    """One made-up line in every text, so that its digest is looked up by broadcast; others repeat twice."""
+    texts = [f"{filler(i // 2, 12)}\nthe same line\n{filler(100 + i, 12)}" for i in range(20)]
+    found = {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in line_dedup.without_repeats(frame(spark, texts)).collect()}
+    monkeypatch.setattr(line_dedup, "FREQUENT", 0)
+    assert found == {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in line_dedup.without_repeats(frame(spark, texts)).collect()}
+    assert sum("the same line" in text for text, _ in found.values()) == 1
+    assert sum(filler(3, 12) in text for text, _ in found.values()) == 1
