@@ -269,6 +269,14 @@ def select_winners(
     return ranked.withColumn("selected", F.coalesce(keep, F.lit(False))).drop("_best")
 
 
+def every_grid_slot(entrants: DataFrame) -> DataFrame:
+    """Each entrant once for every slot from 1 to the number of entrants of its race, with ``grid_position`` set to it."""
+    sizes = entrants.groupBy("event_id").agg(F.count("*").cast("int").alias("_n"))
+    slots = F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("grid_slot")
+    moved = entrants.join(sizes, "event_id").select(*entrants.columns, slots)
+    return moved.withColumn("grid_position", F.col("grid_slot").cast("double"))
+
+
 def driver_names(entrants: DataFrame, calendar: DataFrame, roster: DataFrame) -> DataFrame:
     """Driver code per entrant from the roster of the event's series and season.
 

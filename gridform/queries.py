@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from gridform.functions import (
     race_id_season,
 )
 from gridform.operators import dataset as ds
-from gridform.operators import drift, feeds, form, metrics, serving
+from gridform.operators import drift, feeds, form, metrics, season, serving
 from gridform.plans import backtest as backtest_plan
 from gridform.plans import dataset as dataset_plan
 from gridform.plans import model as model_plan
@@ -218,6 +219,24 @@ def finish_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical pace of each car on undisturbed laps, alone and against the field."""
+    t = Tables(spark, tables_dir)
+    return season.race_pace(t.lap_times, t.race_calendar)
+
+
+def championship_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers' championship after every race of every series."""
+    t = Tables(spark, tables_dir)
+    return season.championship_standings(t.race_results, t.race_calendar)
+
+
+def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which races the entries lose, and which data their cars lack."""
+    t = Tables(spark, tables_dir)
+    return season.feed_coverage(t.race_calendar, t.quali_results, t.race_results, t.lap_times)
+
+
 # ------------------------------------------------------------------ entries
 
 
@@ -347,6 +366,11 @@ def leak_free_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return form.leak_free_features(_entries(spark, tables_dir))
 
 
+def driver_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's rating before and after every race, by whom they beat."""
+    return season.driver_ratings(entries_plan.entries_from_tables(spark, tables_dir))
+
+
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each model input has moved in a season from all earlier seasons."""
     entries = _entries(spark, tables_dir)
@@ -680,24 +704,42 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, settings: Training
     )
 
 
+def _scored_entrants(
+    spark: SparkSession, tables_dir: str, grid: DataFrame, settings: Training
+) -> tuple[PipelineModel, DataFrame]:
+    """The stored model, and every upcoming entrant's model input with its podium probability."""
+    fit = _fitted(spark, tables_dir, leak_free=True, settings=settings)
+    t = Tables(spark, tables_dir)
+    rows = upcoming_plan.leak_free_entrants(grid, t.race_calendar, t.quali_results, fit["entries"], fit["vocabulary"])
+    model = model_plan.load_model(fit["path"])
+    return model, model_plan.score(model, serving.median_impute(rows, ds.MODEL_INPUTS, by="event_id"))
+
+
 def predict_winners(spark: SparkSession, tables_dir: str, settings: Training = Training()) -> DataFrame:
     """Score every upcoming entrant with the stored model and select likely podium finishers."""
     grid = _upcoming_grid(spark, tables_dir)
-    fit = _fitted(spark, tables_dir, leak_free=True, settings=settings)
+    _, scored = _scored_entrants(spark, tables_dir, grid, settings)
     t = Tables(spark, tables_dir)
-    model = model_plan.load_model(fit["path"])
-    rows = upcoming_plan.leak_free_entrants(grid, t.race_calendar, t.quali_results, fit["entries"], fit["vocabulary"])
-    inputs = serving.median_impute(rows, ds.MODEL_INPUTS, by="event_id")
-    chosen = serving.select_winners(model_plan.score(model, inputs))
     names = serving.driver_names(serving.distinct_entrants(grid), t.race_calendar, t.car_roster)
     out = new_run_dir(spark, "predictions")
-    chosen.join(names, serving.ENTRANT_KEY, "left").write.mode("overwrite").parquet(f"{out}/all_entrants")
+    chosen = serving.select_winners(scored).join(names, serving.ENTRANT_KEY, "left")
+    chosen.write.mode("overwrite").parquet(f"{out}/all_entrants")
     written = spark.read.parquet(f"{out}/all_entrants")
     report = serving.prediction_report(written.drop("code"), written.select(*serving.ENTRANT_KEY, "code"))
     report.write.mode("overwrite").parquet(f"{out}/report")
     return written.select("event_id", "driver_id", "code", "grid_position", "podium_probability", "selected")
 
 
+def grid_what_if(spark: SparkSession, tables_dir: str, settings: Training = Training()) -> DataFrame:
+    """Podium probability of each upcoming entrant from every grid slot of its race, stored as a table."""
+    model, scored = _scored_entrants(spark, tables_dir, _upcoming_grid(spark, tables_dir), settings)
+    moved = serving.every_grid_slot(reliable_checkpoint(scored.withColumnRenamed("podium_probability", "own_probability")))
+    change = F.col("podium_probability") - F.col("own_probability")
+    path = new_run_dir(spark, "grid-what-if")
+    model_plan.score(model, moved).withColumn("change", change).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("event_id", "driver_id", "grid_slot", "podium_probability", "change")
+
+
 def season_backtest(
     spark: SparkSession, tables_dir: str, trees: model_plan.BoostSettings = model_plan.FINAL_SETTINGS
 ) -> DataFrame:

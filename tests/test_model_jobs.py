@@ -135,6 +135,18 @@ def test_predicted_winners(spark, sf01):
         assert [r for r in race if r.selected] == likely
 
 
+def test_every_slot_of_the_grid(spark, sf01):
+    own = {(r.event_id, r.driver_id): r for r in queries.predict_winners(spark, sf01, QUICK).collect()}
+    size = {event: sum(e == event for e, _ in own) for event, _ in own}
+    rows = queries.grid_what_if(spark, sf01, QUICK).collect()
+    assert sorted((r.event_id, r.driver_id, r.grid_slot) for r in rows) == sorted((*key, slot) for key in own for slot in range(1, size[key[0]] + 1))
+    for r in rows:
+        entrant = own[r.event_id, r.driver_id]
+        assert 0 <= r.podium_probability <= 1 and r.change == pytest.approx(r.podium_probability - entrant.podium_probability)
+        assert r.grid_slot != entrant.grid_position or r.change == 0
+    assert any(r.change for r in rows)
+
+
 def test_grid_without_a_column_is_refused(spark, sf01, tmp_path):
     for name in ("race_calendar", "quali_results", "race_results", "lap_times", "car_roster"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{sf01}/{name}.parquet")

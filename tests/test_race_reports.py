@@ -1,4 +1,4 @@
-"""Pit stops and feature drift against plain Python on small made-up rows, with copies, gaps, ties and nulls."""
+"""Pit stops, drift, standings and ratings against plain Python on small made-up rows, with copies, gaps, ties and nulls."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 
 from gridform.operators.drift import feature_drift
 from gridform.operators.feeds import pit_stops
+from gridform.operators.season import championship_standings, driver_ratings
 
 LAPS = "event_id BIGINT, driver_number STRING, driver STRING, lap_number INT, pit_in_time_ms BIGINT, pit_out_time_ms BIGINT"
 
@@ -59,3 +60,63 @@ def test_drift_example_and_single_season(spark):
     assert {r.season: r.drift for r in feature_drift(table, ["a"]).collect()} == {2: 0.5, 3: 1.0}
     assert feature_drift(table.where("season = 1"), ["a"]).count() == 0
     assert feature_drift(table.limit(0), ["a"]).count() == 0
+
+
+# ---------------------------------------------------------------- standings and ratings
+
+
+RESULTS = "event_id BIGINT, driver_number STRING, abbreviation STRING, position DOUBLE, points DOUBLE"
+CALENDAR = "event_id BIGINT, series_id BIGINT, season INT, round_no INT, is_testing BOOLEAN"
+
+
+def test_standings_count_back_and_keep_absent_drivers(spark):
+    calendar = spark.createDataFrame([(30, 1, 2025, 1, False), (10, 1, 2025, 2, False), (20, 1, 2025, 3, False), (40, 1, 2025, 0, True)], CALENDAR)
+    rows = [
+        (30, "1", "A", 1.0, 10.0), (30, "2", "B", 2.0, 10.0), (30, "3", "C", None, float("nan")), (30, "99", "AI", 3.0, 50.0),
+        (10, "2", "B", 1.0, 5.0), (10, "1", "A", 3.0, 5.0), (10, "4", "D", 9.0, None),
+        (20, "1", "A", 2.0, 0.0), (20, "4", "D", 9.0, 0.0), (40, "1", "A", 1.0, 99.0),
+    ]
+    found = {}
+    for r in championship_standings(spark.createDataFrame(rows + rows[:3], RESULTS), calendar).collect():
+        found.setdefault(r.event_id, {})[r.driver_number] = (r.points, r.wins, r.standing)
+    assert found == {
+        30: {1: (10.0, 1, 1), 2: (10.0, 0, 2), 3: (0.0, 0, 3)},
+        10: {1: (15.0, 1, 2), 2: (15.0, 1, 1), 3: (0.0, 0, 4), 4: (0.0, 0, 3)},
+        # One win and one second place each; a third place then decides.
+        20: {1: (15.0, 1, 1), 2: (15.0, 1, 2), 3: (0.0, 0, 4), 4: (0.0, 0, 3)},
+    }
+
+
+def ratings_by_hand(entries: list[tuple]) -> dict:
+    now, found = {}, {}
+    for race in sorted({e[:4] for e in entries}):
+        cars = [e for e in entries if e[:4] == race]
+        placed = [e for e in cars if e[5] is not None]
+        before = {e[4]: now.get((race[0], e[4]), 1500.0) for e in cars}
+        for e in cars:
+            change = 0.0
+            if e in placed and len(placed) > 1:
+                for other in placed:
+                    if other is not e:
+                        score = 1 if e[5] < other[5] else 0.5 if e[5] == other[5] else 0
+                        change += 32 / (len(placed) - 1) * (score - 1 / (1 + 10 ** ((before[other[4]] - before[e[4]]) / 400)))
+            now[race[0], e[4]] = before[e[4]] + change
+            found[race[3], e[4]] = (pytest.approx(before[e[4]]), pytest.approx(before[e[4]] + change))
+    return found
+
+
+def test_ratings_equal_a_plain_loop(spark):
+    rng = random.Random(6)
+    entries = [
+        (series, season, round_no, series * 1000 + season % 10 * 100 - round_no, car, rng.choice([None, *range(1, 9)]))
+        for series in (1, 2) for season in (2024, 2025) for round_no in (1, 2, 10) for car in range(1, 8) if rng.random() < 0.8
+    ]
+    schema = "series_id BIGINT, season INT, round_no INT, event_id BIGINT, driver_number BIGINT, finish_position INT, driver STRING"
+    table = spark.createDataFrame([(*e, "X") for e in entries] + [(1, 2024, 1, 1399, 150, 1, "AI")], schema)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)  # races that span batches
+    try:
+        found = {(r.event_id, r.driver_number): (r.rating_before, r.rating_after) for r in driver_ratings(table).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == ratings_by_hand(entries)
+    assert driver_ratings(table.limit(0)).count() == 0
