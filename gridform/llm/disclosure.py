@@ -3,11 +3,11 @@
 Patterns find the protected entities: e-mail and network addresses, card and
 phone numbers, credentials. Removing an entity is not enough if a term beside
 it appears with hardly anything else. The corpus tells how strongly a term
-reveals an entity: with P(e) the share of an entity's contexts among all
-words, and P(e|t) the share of a term's occurrences that stand in them, the
-term discloses log(P(e|t) / P(e)) of the entity's -log P(e). Terms above a
-threshold are generalised to their kind of word, those above a higher one are
-removed, within the contexts of that entity.
+reveals an entity: with P(e|t) the share of a term's occurrences that stand in
+an entity's contexts, a reader who sees the term still lacks -log2 P(e|t) bits to
+name the entity. Terms that leave fewer bits than a threshold are generalised to
+their kind of word, those that leave fewer than a lower one are removed, within
+the contexts of that entity. The measure doesn't depend on the corpus's size.
 
 Most entities have one or two contexts, so P(e|t) is estimated from few
 occurrences: each term counts as seen ``prior_weight`` times more, beside the
@@ -119,7 +119,7 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def revealing_terms(near: DataFrame, words: DataFrame, generalise: float, remove: float, prior_weight: float) -> DataFrame:
-    """``entity``, ``term``, ``disclosure`` and ``action`` of the terms that reveal an entity.
+    """``entity``, ``term``, ``bits_left`` and ``action`` of the terms that reveal an entity.
 
     ``near`` has a row for each word near an entity, ``words`` the corpus count
     ``n`` of each term; both by hash.
@@ -133,13 +133,13 @@ def revealing_terms(near: DataFrame, words: DataFrame, generalise: float, remove
     share = (F.col("together") + prior_weight * prior) / (F.col("together") + elsewhere + prior_weight)
     return (
         pairs.join(entities, "entity").join(words, "term").join(F.broadcast(total))  # total is one row
-        .withColumn("disclosure", F.log(share / prior) / -F.log(prior))
-        .where(F.col("disclosure") >= generalise)
-        .select("entity", "term", "disclosure", F.when(F.col("disclosure") >= remove, "removed").otherwise("generalised").alias("action"))
+        .withColumn("bits_left", -F.log2(share))
+        .where(F.col("bits_left") <= generalise)
+        .select("entity", "term", "bits_left", F.when(F.col("bits_left") <= remove, "removed").otherwise("generalised").alias("action"))
     )
 
 
-def private_spans(docs: DataFrame, generalise: float = 0.9, remove: float = 0.97, prior_weight: float = 1.0) -> DataFrame:
+def private_spans(docs: DataFrame, generalise: float = 2.2, remove: float = 0.66, prior_weight: float = 1.0) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``spans`` of every row of ``docs`` (``doc_id``, ``text``).
 
     ``spans`` is an array of (kind, start, end): the entities by kind, then the

@@ -381,3 +381,12 @@ def test_frequent_units_are_found_like_others(spark, monkeypatch):
     assert found == {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in line_dedup.without_repeats(frame(spark, texts)).collect()}
     assert sum("the same line" in text for text, _ in found.values()) == 1
     assert sum(filler(3, 12) in text for text, _ in found.values()) == 1
+
+
+def test_disclosure_does_not_depend_on_the_size_of_the_corpus(spark):
+    """Made-up hashes: term 1 stands beside entity 7 alone, term 2 once more elsewhere, term 3 often."""
+    near = spark.createDataFrame([(7, context, term) for context in (70, 71) for term in (1, 2, 3)], "entity long, context long, term long")
+    for others in (10**4, 10**12):
+        words = spark.createDataFrame([(1, 2), (2, 3), (3, 40), (4, others)], "term long, n long")
+        found = {r.term: r.action for r in disclosure.revealing_terms(near, words, 2.2, 0.66, 1.0).collect()}
+        assert found == {1: "removed", 2: "generalised"}
