@@ -91,57 +91,51 @@ def with_targets(entrants: DataFrame, calendar: DataFrame) -> DataFrame:
 def history_positions(targets: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Driver ordinals of the entries and, per entrant, the count of earlier entries.
 
-    Returns ``(history, markers)``: history rows carry ``_h_ord`` (0-based
-    position in the driver's races) and markers carry ``_t`` (number of the
-    driver's entries with (season, round) before the target).
+    Returns ``(history, markers)``: history rows are the entries of drivers with
+    an entrant, with ``history_event_id`` for ``event_id`` and ``_h_ord``, their
+    0-based position in the driver's races. Markers carry ``_t``, the number of
+    the driver's entries with (season, round) before the target.
     """
-    real = entries.select(
-        *DRIVER_KEY,
-        "season",
-        "round_no",
-        F.lit(1).alias("_real"),
-        F.col("event_id").alias("_row_event"),
-        F.lit(None).cast("bigint").alias("_target_event"),
-    )
-    marks = targets.where(F.col("series_id").isNotNull()).select(
+    known = targets.where(F.col("series_id").isNotNull())
+    marks = known.select(
         "series_id",
         F.col("driver_id").alias("driver_number"),
         F.col("t_season").alias("season"),
         F.col("t_round").alias("round_no"),
         F.lit(0).alias("_real"),
-        F.col("event_id").alias("_row_event"),
-        F.col("event_id").alias("_target_event"),
+        "event_id",
     )
-    order = ["season", "round_no", "_real", "_row_event"]
-    counted = running_totals(real.unionByName(marks), order, {"_before": "_real"}, keys=DRIVER_KEY)
+    real = entries.join(marks.select(*DRIVER_KEY).distinct(), DRIVER_KEY, "left_semi").withColumn("_real", F.lit(1))
+    order = ["season", "round_no", "_real", "event_id"]
+    both = real.unionByName(marks, allowMissingColumns=True)
+    counted = running_totals(both, order, {"_before": F.col("_real")}, keys=DRIVER_KEY)
+    position = F.col("_before").cast("bigint")
     history = counted.where(F.col("_real") == 1).select(
-        *DRIVER_KEY, F.col("_row_event").alias("history_event_id"), F.col("_before").cast("bigint").alias("_h_ord")
+        F.col("event_id").alias("history_event_id"), *[c for c in entries.columns if c != "event_id"], position.alias("_h_ord")
     )
     markers = counted.where(F.col("_real") == 0).select(
-        F.col("_target_event").alias("event_id"),
-        F.col("driver_number").alias("driver_id"),
-        F.col("_before").cast("bigint").alias("_t"),
+        "event_id", "series_id", F.col("driver_number").alias("driver_id"), position.alias("_t")
     )
     return history, markers
 
 
-def history_asof(targets: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every (entrant, earlier race of the same driver) pair; no history gives one null row."""
+def _earlier_races(targets: DataFrame, entries: DataFrame, most: int | None = None) -> DataFrame:
+    """Each entrant with its latest ``most`` earlier races (all by default), found by position, newest first in ``rn``."""
     history, markers = history_positions(targets, entries)
-    pairs = markers.where(F.col("_t") > 0).select(
-        *ENTRANT_KEY, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_t") - 1)).alias("_h_ord")
-    )
-    keyed = targets.select(*ENTRANT_KEY, "series_id")
-    found = (
-        pairs.join(keyed, ENTRANT_KEY)
-        .join(
-            history.withColumnRenamed("driver_number", "driver_id"),
-            ["series_id", "driver_id", "_h_ord"],
-        )
-        .select(*ENTRANT_KEY, "history_event_id")
+    oldest = F.lit(0) if most is None else F.greatest(F.col("_t") - most, F.lit(0))
+    wanted = markers.where(F.col("_t") > 0).withColumn("_h_ord", F.explode(F.sequence(oldest.cast("bigint"), F.col("_t") - 1)))
+    return (
+        wanted.join(history.withColumnRenamed("driver_number", "driver_id"), ["series_id", "driver_id", "_h_ord"])
+        .withColumn("rn", (F.col("_t") - F.col("_h_ord")).cast("int"))
+        .drop("_t", "_h_ord")
     )
-    lonely = targets.select(*ENTRANT_KEY).join(found.select(*ENTRANT_KEY).distinct(), ENTRANT_KEY, "left_anti")
-    return found.unionByName(lonely.withColumn("history_event_id", F.lit(None).cast("bigint")))
+
+
+def history_asof(targets: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every (entrant, earlier race of the same driver) pair; no history gives one null row."""
+    races = entries.select("event_id", *DRIVER_KEY, "season", "round_no")
+    found = _earlier_races(targets, races).select(*ENTRANT_KEY, "history_event_id")
+    return targets.select(*ENTRANT_KEY).join(found, ENTRANT_KEY, "left")
 
 
 def last_n_history(targets: DataFrame, entries: DataFrame, n: int = 5) -> DataFrame:
@@ -149,29 +143,7 @@ def last_n_history(targets: DataFrame, entries: DataFrame, n: int = 5) -> DataFr
 
     ``entries`` may carry extra columns (stored features); they come along.
     """
-    history, markers = history_positions(targets, entries)
-    wanted = markers.where(F.col("_t") > 0).select(
-        *ENTRANT_KEY,
-        "_t",
-        F.explode(F.sequence(F.greatest(F.col("_t") - n, F.lit(0)).cast("bigint"), F.col("_t") - 1)).alias("_h_ord"),
-    )
-    keyed = targets.select(*ENTRANT_KEY, "series_id")
-    extra = [c for c in entries.columns if c not in ("series_id", "driver_number", "event_id")]
-    detail = entries.select(
-        "series_id",
-        F.col("driver_number").alias("driver_id"),
-        F.col("event_id").alias("history_event_id"),
-        *extra,
-    )
-    hist = history.withColumnRenamed("driver_number", "driver_id").join(
-        detail, ["series_id", "driver_id", "history_event_id"]
-    )
-    return (
-        wanted.join(keyed, ENTRANT_KEY)
-        .join(hist, ["series_id", "driver_id", "_h_ord"])
-        .withColumn("rn", (F.col("_t") - F.col("_h_ord")).cast("int"))
-        .drop("_t", "_h_ord")
-    )
+    return _earlier_races(targets, entries, n)
 
 
 ASOF_MEANS = [
