@@ -193,13 +193,13 @@ def coded(vectors: DataFrame, keep_columns: Sequence[str] = (), settings: CodeSe
     table = table.withColumn("parts", F.concat("parts", F.array_repeat(F.lit(0), fill)))
     books = np.array([[*s, *[0] * fill] for s in start], dtype=np.int64).reshape(len(start), settings.parts, -1).transpose(1, 0, 2)
     state = T.StructType([*table.select(*names).schema.fields, *T.StructType.fromDDL(STATE).fields])
-    folder = new_run_dir(vectors.sparkSession, "vector-codes")
+    folder = new_run_dir(spark, "vector-codes")
     keep, moved = min(len(start), max(1, settings.entries // 4)), None
     for number in range(settings.rounds + 1):
         # Two folders take turns: each round replaces the table before the one it reads.
         path = f"{folder}/{number % 2}"
         table.mapInArrow(_pass(names, books, moved, keep), state).write.mode("overwrite").parquet(path)
-        stored = vectors.sparkSession.read.schema(state).parquet(path)
+        stored = spark.read.schema(state).parquet(path)
         if number == settings.rounds:
             break
         sums, counts, needs = _totals(stored, books)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 
@@ -9,8 +10,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gridform.llm import attention
+from gridform.llm import language_model as lm
 from gridform.llm.language_model import earlier_copies, text_scores
-from gridform.llm.queries import vocabulary
+from gridform.llm.queries import language_model_scores, vocabulary
 
 
 def test_counts_and_base_scores_match_brute_force(spark):
@@ -26,11 +28,42 @@ def test_counts_and_base_scores_match_brute_force(spark):
     assert text_scores(docs.where("false"), F.lit(False), vocabulary("byte_bpe_multi_50k.tiktoken")).count() == 0
 
 
-def test_words_never_seen_count_however_long(spark):
-    texts = ["the cat saw a bird"] * 30 + ["the cat", "the cat " + "qzx" * 3000]
+def test_unknown_words_have_one_probability_however_long(spark):
+    texts = ["the cat saw a bird"] * 30 + ["the cat", "the cat qzx", "the cat " + "qzx" * 3000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     scores = {r.doc_id: r.score for r in text_scores(docs, F.col("doc_id") >= 30, vocabulary("byte_bpe_multi_50k.tiktoken")).collect()}
-    assert math.isfinite(scores[31]) and scores[31] < scores[30] - 1000
+    assert math.isfinite(scores[32]) and scores[31] < scores[30] and abs(scores[32] - scores[31]) < 0.2
+
+
+def test_next_words_sum_to_one(spark, monkeypatch):
+    """Known words, as many unknown ones as occur once, and the end share all probability, whatever stands before."""
+    monkeypatch.setattr(lm, "WORDS", 4)  # so that most words of this small vocabulary go by their ending
+    texts = ["the cat saw the bird", "the cat saw a dog", "a bird saw the cat twice", "", "the dog saw two other dogs"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    known = lm.learned_vocabulary(lm.count_all(docs).cache(), vocabulary("byte_bpe_multi_50k.tiktoken"))
+    known.follow(np.random.default_rng(3).integers(0, 9, (lm.N_CLASSES, 4)))
+    p, table = lm.first_weights(known), known.table()
+    times = Counter(w for t in texts for w in t.encode().split())
+    new = {lm.word_key(bytes(w)) % lm.ENDINGS: bytes(w) for w in itertools.product(b"xyz", b"klmnop", b"qrstuv")}
+    assert len(new) == lm.ENDINGS
+
+    def last(words: list[bytes], ends: bool) -> float:
+        """Probability of the last word, or of the end."""
+        rows = table.number([words])
+        inputs, classes = lm.with_ends(rows, table.figures, [lm.END_INPUT, lm.END_CLASS]).T
+        own, sizes = np.array([times.get(w, 1) for w in [*words, None]]), np.array([len(words) + 1])
+        weight, copied = lm.word_probabilities(known, p, inputs, classes, [np.append(rows[0], len(table.sizes))])
+        return (weight * lm.shares(known, inputs, classes, own, sizes) + copied)[-1 if ends else -2]
+
+    for before in ([], [b"the"], [b"the", b"cat", b"the"], [b"saw", b"two"] * 30):
+        total = last(before, ends=True) + sum(last([*before, w], ends=False) for w in times)
+        total += sum(known.unknown[ending] * last([*before, w], ends=False) for ending, w in new.items())
+        assert abs(total - 1) < 1e-5
+
+
+def test_held_out_texts_beat_word_counts(spark, sf01):
+    rows = language_model_scores(spark, sf01).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert rows[0] > rows[1]
 
 
 def test_earlier_copies_match_brute_force():
