@@ -59,3 +59,20 @@ def test_rebuild_leaves_other_seasons_alone(spark, sf01):
     old = after.where("season = 2019")
     assert old.count() == full.where("season = 2019").count()
     assert {r.status for r in old.select("status").distinct().collect()} <= {"kept"}
+
+
+def test_sessions_are_cut_down_before_their_shuffle(spark, odd):
+    """Above each session's scan, the join to the calendar comes before any aggregation, and one shuffle follows."""
+    execution = entries_plan.entries_from_tables(spark, odd)._jdf.queryExecution()
+    lines = execution.executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*")) for line in lines]
+    for column in ("lap_time_ms", "status", "q1"):
+        at = next(i for i, line in enumerate(lines) if "FileScan" in line and f"{column}#" in line)
+        above, level = [], depth[at]
+        for i in range(at, -1, -1):
+            if depth[i] < level:
+                above.append(lines[i])
+                level = depth[i]
+        first = {name: next(i for i, line in enumerate(above) if name in line) for name in ("LeftSemi", "Aggregate", "Exchange hash")}
+        assert first["LeftSemi"] < min(first["Aggregate"], first["Exchange hash"])
+        assert sum("Exchange hash" in line for line in above) == 1
