@@ -17,6 +17,8 @@ from gridform.operators.form import RACE_ORDER
 FILL_IN = "AI"
 CHAMPIONSHIP = ["series_id", "season"]
 LAST_PLACE = 2**31 - 1
+#: Races whose laps one task reads together.
+RACES_PER_TASK = 250
 
 
 def championship_standings(results: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -115,9 +117,11 @@ def race_pace(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """Median lap of each car over its undisturbed laps, and its median gap to the field on the same lap.
 
     A lap counts if it has a time, doesn't touch the pit lane and saw no flag. All
-    steps work within a race, so laps are shuffled once, by race.
+    steps work within a race, so laps are shuffled once, by race. A race has few
+    laps, so a fixed number of races a task bounds its memory, however many there are.
     """
     races = calendar.where(~F.col("is_testing")).select("event_id")
+    tasks = races.count() // RACES_PER_TASK + 1
     clean = (
         laps.where(
             F.col("lap_time_ms").isNotNull() & F.col("pit_in_time_ms").isNull() & F.col("pit_out_time_ms").isNull()
@@ -125,7 +129,7 @@ def race_pace(laps: DataFrame, calendar: DataFrame) -> DataFrame:
         )
         .select("event_id", car_number("driver_number").alias("driver_number"), "lap_number", "lap_time_ms")
         .join(races, "event_id", "left_semi")
-        .repartition("event_id")
+        .repartition(tasks, "event_id")
         .distinct()
     )
     field = F.median("lap_time_ms").over(Window.partitionBy("event_id", "lap_number"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridform.operators import season
 from gridform.operators.drift import feature_drift
 from gridform.operators.feeds import pit_stops
 from gridform.operators.season import championship_standings, driver_ratings
@@ -120,3 +122,15 @@ def test_ratings_equal_a_plain_loop(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found == ratings_by_hand(entries)
     assert driver_ratings(table.limit(0)).count() == 0
+
+
+def test_race_pace_tasks_read_a_fixed_number_of_races(spark, monkeypatch):
+    monkeypatch.setattr(season, "RACES_PER_TASK", 5)
+    calendar = spark.range(40).select(F.col("id").alias("event_id"), F.lit(False).alias("is_testing"))
+    laps = calendar.select(
+        "event_id", F.lit("7").alias("driver_number"), F.lit(1).alias("lap_number"), F.lit(90_000).cast("long").alias("lap_time_ms"),
+        *[F.lit(None).cast("long").alias(c) for c in ("pit_in_time_ms", "pit_out_time_ms")], F.lit("1").alias("track_status"),
+    )
+    pace = season.race_pace(laps, calendar)
+    assert pace.rdd.getNumPartitions() == 9
+    assert {tuple(r) for r in pace.collect()} == {(i, 7, 1, 90_000.0, 0.0) for i in range(40)}
