@@ -38,22 +38,24 @@ def test_unknown_words_have_one_probability_however_long(spark):
 def test_next_words_sum_to_one(spark, monkeypatch):
     """Known words, as many unknown ones as occur once, and the end share all probability, whatever stands before."""
     monkeypatch.setattr(lm, "WORDS", 4)  # so that most words of this small vocabulary go by their ending
+    monkeypatch.setattr(lm, "OWN_CLASS", 1)  # and the other frequent ones share a class
+    monkeypatch.setattr(lm, "SHARED_CLASSES", 1)
     texts = ["the cat saw the bird", "the cat saw a dog", "a bird saw the cat twice", "", "the dog saw two other dogs"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     known = lm.learned_vocabulary(lm.count_all(docs).cache(), vocabulary("byte_bpe_multi_50k.tiktoken"))
-    known.follow(np.random.default_rng(3).integers(0, 9, (lm.N_CLASSES, 4)))
-    p, table = lm.first_weights(known), known.table()
+    p = lm.first_weights(known)
+    p["word"] = np.random.default_rng(3).normal(size=p["word"].shape)
     times = Counter(w for t in texts for w in t.encode().split())
-    new = {lm.word_key(bytes(w)) % lm.ENDINGS: bytes(w) for w in itertools.product(b"xyz", b"klmnop", b"qrstuv")}
+    new = {int(lm.read_words([bytes(w).decode()])[0][1]) % lm.ENDINGS: bytes(w) for w in itertools.product(b"xyz", b"klmnop", b"qrstuv")}
     assert len(new) == lm.ENDINGS
 
     def last(words: list[bytes], ends: bool) -> float:
         """Probability of the last word, or of the end."""
-        rows = table.number([words])
-        inputs, classes = lm.with_ends(rows, table.figures, [lm.END_INPUT, lm.END_CLASS]).T
-        own, sizes = np.array([times.get(w, 1) for w in [*words, None]]), np.array([len(words) + 1])
-        weight, copied = lm.word_probabilities(known, p, inputs, classes, [np.append(rows[0], len(table.sizes))])
-        return (weight * lm.shares(known, inputs, classes, own, sizes) + copied)[-1 if ends else -2]
+        keys, first_bytes, numbers, sizes = lm.read_words([b" ".join(words).decode()])
+        inputs, classes = known.look_up(keys, first_bytes)[:, numbers]
+        own = np.array([times.get(w, 1) for w in [*words, None]])
+        weight, copied = lm.word_probabilities(known, p, inputs, classes, numbers, sizes)
+        return (weight * lm.rare_shares(known, classes, own) + copied)[-1 if ends else -2]
 
     for before in ([], [b"the"], [b"the", b"cat", b"the"], [b"saw", b"two"] * 30):
         total = last(before, ends=True) + sum(last([*before, w], ends=False) for w in times)
@@ -61,6 +63,34 @@ def test_next_words_sum_to_one(spark, monkeypatch):
         assert abs(total - 1) < 1e-5
 
 
+def test_words_of_one_class_are_told_apart_by_the_words_before(spark, monkeypatch):
+    """All words but the first are in one class and equally frequent, so counts of words and classes can't tell what follows."""
+    monkeypatch.setattr(lm, "OWN_CLASS", 1)
+    monkeypatch.setattr(lm, "SHARED_CLASSES", 1)
+    texts = ["the red apple the", "the blue sky the"] * 60
+    known = lm.learned_vocabulary(lm.count_all(spark.createDataFrame([(t,) for t in texts], "text string")).cache(), vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+    def read(texts: list[str]) -> tuple[np.ndarray, ...]:
+        keys, first_bytes, numbers, sizes = lm.read_words(texts)
+        return *known.look_up(keys, first_bytes)[:, numbers], numbers, sizes
+
+    trainer = attention.Trainer(lm.first_weights(known))
+    for _ in range(80):
+        trainer.learn(*lm.training_windows(*read(texts)[:2]), known.bounds)
+    right, wrong = (lm.word_probabilities(known, trainer.p, *read([t]))[0][2] for t in ("the red apple", "the red sky"))
+    assert right > 3 * wrong
+
+
+def test_words_are_read_as_python_splits_them():
+    texts = ["The  cat\tSAW\x0bthe\n", None, "", " \r\n", "a É é \u00a0x \0 a\0 " + "long" * 40 + " " + "long" * 40 + "r", "twelve_bytes twelve_bytez the", "sixteen__letters" * 4]
+    want = [[*(t or "").encode().lower().split(), None] for t in texts]
+    keys, first_bytes, numbers, sizes = lm.read_words(texts)
+    flat = [w for own in want for w in own]
+    assert sizes.tolist() == [len(own) for own in want]
+    assert len(set(zip(numbers.tolist(), flat, strict=True))) == len(set(flat)) == len(keys)
+    assert all(int(first_bytes[i]) == int.from_bytes(w[: lm.BEGINNING], "little") for i, w in zip(numbers, flat, strict=True) if w)
+
+
 def test_held_out_texts_beat_word_counts(spark, sf01):
     rows = language_model_scores(spark, sf01).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]
@@ -80,3 +110,18 @@ def test_gradients_match_small_steps():
         up, down = ({**p, name: value + sign * 1e-5 * (np.arange(value.size).reshape(value.shape) == np.ravel_multi_index(at, value.shape))} for sign in (1, -1))
         measured = (attention.gradients(up, inputs, targets)[1] - attention.gradients(down, inputs, targets)[1]) / 2e-5
         assert abs(measured - slopes[name][at]) < 1e-4
+
+
+def test_gradients_of_words_match_small_steps():
+    rng = np.random.default_rng(4)
+    p = {k: v.astype(np.float64) for k, v in attention.initial(7, 3, 6, dim=4, hidden=6, shares=np.full(6, 0.5)).items()}
+    p["word"] += rng.normal(size=p["word"].shape)
+    bounds, words = np.array([0, 1, 4, 6]), rng.integers(-1, 6, (3, 6))
+    given = rng.integers(0, 7, (3, 6)), np.where(words < 0, -1, np.searchsorted(bounds, words, side="right") - 1), words, bounds
+    slopes, _ = attention.gradients(p, *given)
+    for name, value in p.items():
+        at = np.unravel_index(np.argmax(np.abs(slopes[name])), value.shape)
+        step = np.zeros_like(value)
+        step[at] = 1e-5
+        measured = (attention.gradients({**p, name: value + step}, *given)[1] - attention.gradients({**p, name: value - step}, *given)[1]) / 2e-5
+        assert abs(measured - slopes[name][at]) < 1e-4
