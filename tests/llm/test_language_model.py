@@ -82,7 +82,7 @@ def test_words_of_one_class_are_told_apart_by_the_words_before(spark, monkeypatc
 
 
 def test_words_are_read_as_python_splits_them():
-    texts = ["The  cat\tSAW\x0bthe\n", None, "", " \r\n", "a É é \u00a0x \0 a\0 " + "long" * 40 + " " + "long" * 40 + "r", "twelve_bytes twelve_bytez the", "sixteen__letters" * 4]
+    texts = ["The  cat\tSAW\x0bthe\n", None, "", " \r\n", "a\na\ta É é \u00a0x \0 a\0 " + "long" * 40 + " " + "long" * 40 + "r", "twelve_bytes twelve_bytez the", "sixteen__letters" * 4]
     want = [[*(t or "").encode().lower().split(), None] for t in texts]
     keys, first_bytes, numbers, sizes = lm.read_words(texts)
     flat = [w for own in want for w in own]
