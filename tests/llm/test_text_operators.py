@@ -327,6 +327,18 @@ def test_pieces_equal_the_library_with_runs_of_spaces():
         assert transducer.decode(ids.tolist()) == text
 
 
+def test_common_beginnings_are_encoded_once(monkeypatch):
+    """Made-up words that differ in their last two letters only."""
+    model = vocabulary("piece_bpe_32k.model")
+    library, transducer = sentencepiece.SentencePieceProcessor(model_proto=model), piece_transducer.PieceTransducer(model)
+    looked_up, step = [], transducer._step
+    monkeypatch.setattr(transducer, "_step", lambda node, char: looked_up.append(len(char)) or step(node, char))
+    letters = "abcdefghijklmnopqrst"
+    text = " ".join(f"uncharacteristically{a}{b}" for a in letters for b in letters)
+    assert transducer.encoder()([text])[0].tolist() == library.encode(text)
+    assert sum(looked_up) < len(text)
+
+
 # ------------------------------------------------------------------ odd tables
 
 
